@@ -38,7 +38,7 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
 BATCH_ID_SHIFT = 40
 
 
-def with_dense_id(df: DataFrame, base: int, name: str = "id") -> DataFrame:
+def with_dense_id(df: DataFrame, base: int | Column, name: str = "id") -> DataFrame:
     """Number rows ``base, base + 1, ...`` without moving rows between partitions.
 
     Counts per partition (one small row per partition, a bounded side) give each partition an
@@ -56,6 +56,7 @@ def with_dense_id(df: DataFrame, base: int, name: str = "id") -> DataFrame:
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.lit(base).cast("long") + F.col("_offset") + position)
+        .withColumn(name, (base if isinstance(base, Column) else F.lit(base)).cast("long")
+                    + F.col("_offset") + position)
         .drop("_part", "_mono", "_offset")
     )
