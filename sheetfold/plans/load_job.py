@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sheetfold.datasets import DATASETS
 from sheetfold.functions.ids import load_time_seconds, with_dense_id, with_row_id
 from sheetfold.functions.ids import load_time_column
+from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators import wide
 from sheetfold.operators.decode import (
     DecodedCaches,
@@ -47,6 +48,16 @@ STATUS_TABLE = "ingest_status"
 LEDGER_TABLE = "load_ledger"
 FACT_TABLE_COLUMNS = ("file_id", "record_no", "month", *wide.FACT_COLUMNS)
 REJECT_TABLE_COLUMNS = ("file_id", "record_no", *wide.REJECT_COLUMNS)
+FACT_TABLE_SCHEMA = (
+    "file_id bigint, record_no bigint, month int, id bigint, year_month date, uf string, "
+    "product string, unit string, volume double, created_at timestamp")
+REJECT_TABLE_SCHEMA = (
+    "file_id bigint, record_no bigint, product string, year double, unit string, uf string, "
+    "validy int, " + ", ".join(f"{m} double" for m in MONTH_LABELS) + ", total double")
+STATUS_TABLE_SCHEMA = "file_id bigint, path string, status string, reason string"
+LEDGER_TABLE_SCHEMA = (
+    "load_id bigint, path string, modification_time timestamp, length bigint, "
+    "loaded_at timestamp, outcome string")
 
 
 @dataclass(frozen=True)
@@ -58,11 +69,12 @@ class LoadResult:
 
 
 def _stage(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` and read it back with its own schema (an empty result reads back empty)."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stage_decoded(tables: CacheTables, staging: str,
@@ -131,9 +143,10 @@ def load_tables(
     return LoadResult(load_key, status, read_facts(spark, target), read_rejects(spark, target))
 
 
-def _read_datasets(spark: SparkSession, target: TableTarget, table_of, columns) -> DataFrame:
-    parts = [target.read(spark, table_of(spec)).select(F.lit(spec.name).alias("dataset"), *columns)
-             for spec in DATASETS]
+def _read_datasets(spark: SparkSession, target: TableTarget, table_of, columns,
+                   schema: str) -> DataFrame:
+    parts = [target.read(spark, table_of(spec), schema).select(
+        F.lit(spec.name).alias("dataset"), *columns) for spec in DATASETS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -142,12 +155,26 @@ def _read_datasets(spark: SparkSession, target: TableTarget, table_of, columns)
 
 def read_facts(spark: SparkSession, target: TableTarget) -> DataFrame:
     """Facts of both datasets as written, with their dataset."""
-    return _read_datasets(spark, target, lambda s: s.fact_table, FACT_TABLE_COLUMNS)
+    return _read_datasets(spark, target, lambda s: s.fact_table, FACT_TABLE_COLUMNS,
+                          FACT_TABLE_SCHEMA)
 
 
 def read_rejects(spark: SparkSession, target: TableTarget) -> DataFrame:
     """Rejects of both datasets as written, with their dataset."""
-    return _read_datasets(spark, target, lambda s: s.reject_table, REJECT_TABLE_COLUMNS)
+    return _read_datasets(spark, target, lambda s: s.reject_table, REJECT_TABLE_COLUMNS,
+                          REJECT_TABLE_SCHEMA)
+
+
+def read_status(spark: SparkSession, target: TableTarget) -> DataFrame:
+    """Status rows of every load written to ``target``."""
+    return target.read(spark, STATUS_TABLE, STATUS_TABLE_SCHEMA).select(
+        "file_id", "path", "status", "reason")
+
+
+def read_ledger(spark: SparkSession, target: TableTarget) -> DataFrame:
+    """Ledger rows appended to ``target``."""
+    return target.read(spark, LEDGER_TABLE, LEDGER_TABLE_SCHEMA).select(
+        "load_id", "path", "modification_time", "length", "loaded_at", "outcome")
 
 
 def parquet_target(spark: SparkSession, purpose: str) -> ParquetTarget:

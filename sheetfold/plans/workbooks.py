@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sheetfold.datasets import DATASETS, DERIVATIVES, dataset_by_pivot
 from sheetfold.functions.ids import load_time_seconds
 from sheetfold.operators import decode, files, loads, pivots
-from sheetfold.plans.load_job import LEDGER_TABLE, load_tables, parquet_target
+from sheetfold.plans.load_job import load_tables, parquet_target, read_ledger
 from sheetfold.sources.tables import CacheTables, read_table
 
 
@@ -194,5 +194,4 @@ def update_load_ledger(spark: SparkSession, data_dir: str, load_time: dt.datetim
     target = parquet_target(spark, "update-ledger")
     load_tables(spark, tables.with_listing(tables.drop_files.join(pending, "file_id", "left_semi")),
                 target, load_time=load_time, ledger=ledger)
-    return target.read(spark, LEDGER_TABLE).select(
-        "load_id", "path", "modification_time", "length", "loaded_at", "outcome")
+    return read_ledger(spark, target)
