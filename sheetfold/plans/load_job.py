@@ -62,6 +62,8 @@ LEDGER_TABLE_SCHEMA = (
 
 @dataclass(frozen=True)
 class LoadResult:
+    """What one load wrote: its status rows, facts and rejects (with their dataset)."""
+
     load_key: str
     status: DataFrame
     facts: DataFrame
@@ -133,6 +135,7 @@ def load_tables(
     if stop_after_facts:
         raise RuntimeError(f"load {load_key} stopped after its fact tables were written")
     rejects = wide.rejected_records(checked, carry=RECORD)
+    rejects = _stage(rejects, f"{staging}/rejects", partition_by=("dataset",))
     for spec in DATASETS:
         target.append(rejects.where(F.col("dataset") == spec.name).select(*REJECT_TABLE_COLUMNS),
                       spec.reject_table, load_key)
@@ -140,23 +143,25 @@ def load_tables(
     if ledger is not None:
         target.append(ledger_entries(decoded, ledger, load_epoch, drop_folder), LEDGER_TABLE,
                       load_key)
-    return LoadResult(load_key, status, read_facts(spark, target), read_rejects(spark, target))
+    return LoadResult(load_key, status, facts.select("dataset", *FACT_TABLE_COLUMNS),
+                      rejects.select("dataset", *REJECT_TABLE_COLUMNS))
 
 
 def _read_datasets(spark: SparkSession, target: TableTarget, table_of, columns,
-                   schema: str) -> DataFrame:
+                   schema: str, with_load_key: bool = False) -> DataFrame:
+    extra = ["load_key"] if with_load_key else []
     parts = [target.read(spark, table_of(spec), schema).select(
-        F.lit(spec.name).alias("dataset"), *columns) for spec in DATASETS]
+        F.lit(spec.name).alias("dataset"), *columns, *extra) for spec in DATASETS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
-def read_facts(spark: SparkSession, target: TableTarget) -> DataFrame:
-    """Facts of both datasets as written, with their dataset."""
+def read_facts(spark: SparkSession, target: TableTarget, with_load_key: bool = False) -> DataFrame:
+    """Facts of both datasets as written, with their dataset (and the load that wrote them)."""
     return _read_datasets(spark, target, lambda s: s.fact_table, FACT_TABLE_COLUMNS,
-                          FACT_TABLE_SCHEMA)
+                          FACT_TABLE_SCHEMA, with_load_key)
 
 
 def read_rejects(spark: SparkSession, target: TableTarget) -> DataFrame:

@@ -195,3 +195,34 @@ def update_load_ledger(spark: SparkSession, data_dir: str, load_time: dt.datetim
     load_tables(spark, tables.with_listing(tables.drop_files.join(pending, "file_id", "left_semi")),
                 target, load_time=load_time, ledger=ledger)
     return read_ledger(spark, target)
+
+
+ACK_TABLE = "acknowledged_deliveries"
+MISSING_TABLE = "missing_requested_files"
+
+
+def consume_announcements(spark: SparkSession, tables: CacheTables, announcements: DataFrame,
+                          target, load_time: dt.datetime | None = None) -> DataFrame:
+    """The queue consumer: load each announced workbook version once, however often announced.
+
+    Missing stems are written to a report instead of stopping the consumer. The versions matched
+    by any stem are loaded together, each once; deliveries are acknowledged (written to the
+    acknowledgement table) only after the load's writes. Returns this load's facts.
+    """
+    matched = files.match_requested_files(announcements, tables.drop_files)
+    missing = files.missing_requested_files(announcements, tables.drop_files)
+    versions = matched.select("file_id").distinct()
+    listing = tables.drop_files.join(versions, "file_id", "left_semi")
+    result = load_tables(spark, tables.with_listing(listing), target, load_time=load_time)
+    target.append(missing, MISSING_TABLE, result.load_key)
+    acknowledged = announcements.withColumn("acknowledged_at", F.current_timestamp())
+    target.append(acknowledged, ACK_TABLE, result.load_key)
+    return result.facts
+
+
+def load_announced_files(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load the workbook version named by each announcement once and return its facts."""
+    target = parquet_target(spark, "load-announced")
+    facts = consume_announcements(spark, _tables(spark, data_dir),
+                                  read_table(spark, data_dir, "announcements"), target, load_time)
+    return facts.select(*loads.LOADED_FACT_COLUMNS)
