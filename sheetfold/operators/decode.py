@@ -28,6 +28,7 @@ from sheetfold.datasets import NON_NUMBER_TAGS, NUMBER_FIELDS, TEXT_FIELDS
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators.files import DEFAULT_DROP_FOLDER, classify_files
 from sheetfold.operators.pivots import select_pivots, selected_caches
+from sheetfold.session import checkpoint_root
 from sheetfold.sources.tables import CacheTables
 
 RECORD_KEY = ("file_id", "cache_id", "record_no")
@@ -107,10 +108,23 @@ class DecodedCaches:
     cache_checks: DataFrame
     status: DataFrame
 
-    def with_records(self, records: DataFrame) -> "DecodedCaches":
-        """The same plan reading records from a persisted or written copy."""
+    def with_records(self, records: DataFrame,
+                     drop_folder: str = DEFAULT_DROP_FOLDER) -> "DecodedCaches":
+        """The same plan reading records from a written copy; checks and status follow it."""
+        checks = summarize_caches(records, self.tables.cache_fields)
+        status = ingest_status(self.tables, self.selection, checks, drop_folder)
         return DecodedCaches(self.tables, self.selection, self.caches, self.cells, records,
-                             self.cache_checks, self.status)
+                             checks, status)
+
+    def materialized(self, drop_folder: str = DEFAULT_DROP_FOLDER) -> "DecodedCaches":
+        """Checkpoint the assembled records so that the cells are decoded once.
+
+        File checks, status and record-level outputs all read the records; without a written
+        copy each of them would decode the whole cell table again. The checkpoint goes to the
+        session's shared checkpoint folder and cuts the lineage.
+        """
+        checkpoint_root(self.records.sparkSession)
+        return self.with_records(self.records.checkpoint(eager=True), drop_folder)
 
 
 def decode_caches(tables: CacheTables, drop_folder: str = DEFAULT_DROP_FOLDER) -> DecodedCaches:
@@ -230,8 +244,9 @@ def decode_summary_by_file(decoded: DecodedCaches) -> DataFrame:
     """Per file and dataset, how the cells of its cache decoded, and its record count."""
     kinds = ("item", "inline", "missing", "missing_item", "bad_index")
     per_cache = decoded.cells.groupBy("file_id", "cache_id").agg(
+        F.count_distinct("record_no").alias("records"),
         *[F.count(F.when(F.col("decode") == k, True)).alias(f"{k}_cells") for k in kinds],
-    ).join(decoded.cache_checks.select("file_id", "cache_id", "records"), ["file_id", "cache_id"])
+    )
     columns = ["records", *[f"{k}_cells" for k in kinds]]
     return decoded.selection.where(F.col("cache_id").isNotNull()).join(
         per_cache, ["file_id", "cache_id"], "left"

@@ -170,3 +170,19 @@ def volume_outliers(facts: DataFrame, threshold: float = 5.0) -> DataFrame:
         (F.col("mad") > 0)
         & (F.abs(F.col("volume") - F.col("median")) > F.lit(threshold) * F.col("mad"))
     ).select(*SERIES, "year_month", "volume", "median", "mad")
+
+
+def canonical_state_volume(facts: DataFrame) -> DataFrame:
+    """Yearly volume per product and canonical state name, spelling variants folded together.
+
+    The load keeps ``' SÃO PAULO '``, ``'São Paulo'`` and ``'SAO PAULO'`` apart; this report shows
+    the figure a reader expects. States are aggregated first, so the name folding runs once per
+    distinct (year, spelling, product), not per fact. NULL states stay one group.
+    """
+    from sheetfold.functions.text import canonical_name
+
+    per_spelling = dated(facts).groupBy(F.year("year_month").alias("year"), "uf", "product").agg(
+        F.sum("volume").alias("volume"))
+    folded = per_spelling.withColumn("state", canonical_name(F.col("uf")))
+    return folded.groupBy("year", "state", "product").agg(
+        F.sum("volume").alias("volume"), F.count_distinct("uf").alias("spellings"))

@@ -106,3 +106,14 @@ def redelivered_announcements(announcements: DataFrame) -> DataFrame:
         F.min("announced_at").alias("first_announced_at"),
         F.max("announced_at").alias("last_announced_at"),
     ).where(F.col("deliveries") > 1)
+
+
+def load_status_by_day(drop_files: DataFrame, status: DataFrame) -> DataFrame:
+    """Per arrival day (UTC date of the modification time) and status: versions, bytes, failures."""
+    return drop_files.select("file_id", F.to_date("modification_time").alias("day"), "length").join(
+        status.select("file_id", "status", "reason"), "file_id"
+    ).groupBy("day", "status").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum("length").alias("bytes"),
+        F.count_distinct("reason").alias("reasons"),
+    )

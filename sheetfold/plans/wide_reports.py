@@ -136,3 +136,8 @@ def missing_month_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_profile.reject_rate_by_state(read_table(spark, data_dir, "wide_reports"))
+
+
+def canonical_state_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly volume per product and state with spelling variants of a state folded together."""
+    return fact_reports.canonical_state_volume(validated_facts(spark, data_dir))

@@ -25,9 +25,15 @@ def _tables(spark: SparkSession, data_dir: str) -> CacheTables:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> decode.DecodedCaches:
+    """Decode plan for jobs that read the cells or the records once."""
     return decode.decode_caches(_tables(spark, data_dir))
 
 
+def _records(spark: SparkSession, data_dir: str) -> decode.DecodedCaches:
+    """Decode plan with checkpointed records, for jobs that read the records several times."""
+    return decode.decode_caches(_tables(spark, data_dir)).materialized()
+
+
 def list_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """File versions a load may take, with stem, extension and detected format."""
     return files.list_drop_folder(read_table(spark, data_dir, "drop_files"))
@@ -89,7 +95,7 @@ def decode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pivot_cache(spark: SparkSession, data_dir: str,
                      pivot_name: str = DERIVATIVES.pivot_name) -> DataFrame:
     """Decoded wide records behind one named pivot on sheet Plan1, for every workbook."""
-    return decode.read_pivot_cache(_decoded(spark, data_dir), dataset_by_pivot(pivot_name).name)
+    return decode.read_pivot_cache(_records(spark, data_dir), dataset_by_pivot(pivot_name).name)
 
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def fatal_cell_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache records with fewer cells than their cache has fields."""
-    return decode.ragged_records(_decoded(spark, data_dir))
+    return decode.ragged_records(_records(spark, data_dir))
 
 
 def decode_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ def load_workbooks(spark: SparkSession, data_dir: str, load_time: dt.datetime |
 
 
 def _rows(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None):
-    decoded = _decoded(spark, data_dir)
+    decoded = _records(spark, data_dir)
     return decoded, loads.load_rows(decoded, load_time_seconds(load_time))
 
 
@@ -144,7 +150,7 @@ def reconcile_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 facts of each dataset, after printing each fact table's schema."""
-    decoded = _decoded(spark, data_dir)
+    decoded = _records(spark, data_dir)
     facts = loads.unstamped_facts(decoded)
     for spec in DATASETS:
         print(f"{spec.fact_table}:")
@@ -154,36 +160,36 @@ def preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_release_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's figure from the newest workbook version reporting it."""
-    decoded = _decoded(spark, data_dir)
+    decoded = _records(spark, data_dir)
     candidates = loads.release_candidates(loads.unstamped_facts(decoded), decoded.tables.drop_files)
     return loads.upsert_latest(None, candidates).drop("modification_time")
 
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures that changed when a workbook was replaced under the same path."""
-    decoded = _decoded(spark, data_dir)
+    decoded = _records(spark, data_dir)
     return loads.release_revisions(loads.unstamped_facts(decoded), decoded)
 
 
 def workbook_volume_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly volume per dataset, state and product over every loaded workbook."""
-    return loads.workbook_volume_by_state_year(loads.unstamped_facts(_decoded(spark, data_dir)))
+    return loads.workbook_volume_by_state_year(loads.unstamped_facts(_records(spark, data_dir)))
 
 
 def facts_to_wide_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded facts regrouped into wide rows and compared with the decoded records."""
-    decoded = _decoded(spark, data_dir)
+    decoded = _records(spark, data_dir)
     return loads.facts_to_wide(loads.unstamped_facts(decoded), decoded)
 
 
 def diesel_grade_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of S-10 diesel in each state's yearly diesel volume."""
-    return loads.diesel_grade_share(loads.unstamped_facts(_decoded(spark, data_dir)))
+    return loads.diesel_grade_share(loads.unstamped_facts(_records(spark, data_dir)))
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct product, state and year combinations per loaded file and dataset."""
-    return loads.approx_distinct_keys_per_file(_decoded(spark, data_dir))
+    return loads.approx_distinct_keys_per_file(_records(spark, data_dir))
 
 
 def update_load_ledger(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
@@ -226,3 +232,9 @@ def load_announced_files(spark: SparkSession, data_dir: str, load_time: dt.datet
     facts = consume_announcements(spark, _tables(spark, data_dir),
                                   read_table(spark, data_dir, "announcements"), target, load_time)
     return facts.select(*loads.LOADED_FACT_COLUMNS)
+
+
+def load_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many file versions arrived per day, by the status a load gives them."""
+    decoded = _decoded(spark, data_dir)
+    return files.load_status_by_day(decoded.tables.drop_files, decoded.status)

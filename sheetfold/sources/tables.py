@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONTH_INPUT_COLUMNS = tuple(f"month_{i:02d}" for i in range(1, 13))
@@ -116,6 +117,17 @@ class CacheTables:
             cache_cells=read_table(spark, root, "cache_cells"),
         )
 
+    def restricted_to(self, file_ids: list[int]) -> "CacheTables":
+        """The same tables filtered to a known, small set of files.
+
+        The literal ``IN`` list reaches the Parquet scans as a pushed filter, so row groups of
+        other files are skipped by their statistics instead of being read and joined away.
+        """
+        keep = F.col("file_id").isin(file_ids)
+        return CacheTables(self.drop_files.where(keep), self.pivot_defs.where(keep),
+                           self.cache_fields.where(keep), self.cache_items.where(keep),
+                           self.cache_cells.where(keep))
+
     def with_listing(self, drop_files: DataFrame) -> "CacheTables":
         """The same caches with another listing, e.g. one micro-batch of arrivals."""
         return CacheTables(drop_files, self.pivot_defs, self.cache_fields, self.cache_items,

@@ -16,7 +16,7 @@ CHECKED = [
     "fatal_cell_report", "ragged_records", "decode_summary_by_file", "load_workbooks_rejects",
     "reconcile_totals", "reconcile_record_counts", "preview_facts", "latest_release_facts",
     "release_revisions", "workbook_volume_by_state_year", "facts_to_wide_roundtrip",
-    "diesel_grade_share", "field_layout_report",
+    "diesel_grade_share", "field_layout_report", "load_status_by_day",
 ]
 
 
