@@ -9,8 +9,9 @@ Steps of one load, each a Spark job:
    write the status rows.
 3. Check the records of loaded workbooks against their totals and stage them, partitioned by
    dataset and validity, so each output table reads only its own partition.
-4. Append each dataset's facts and rejects to its table. Ids are assigned once over the facts of
-   both datasets, before they are split, so they are unique over the whole load.
+4. Append each dataset's facts and rejects to its table, each read from its own partition of the
+   staged records. A fact's id derives from its record's dense sequence number and its month, so
+   ids are unique over the whole load and stable when a write is retried.
 5. Only then append the versions taken to the load ledger, so a failed load is retried.
 
 Replaying a load with the same ``load_key`` overwrites that load's Parquet folders, so a retry
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.datasets import DATASETS
-from sheetfold.functions.ids import load_time_seconds, with_dense_id, with_row_id
+from sheetfold.functions.ids import BATCH_ID_SHIFT, load_time_seconds, with_dense_id
 from sheetfold.functions.ids import load_time_column
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators import wide
@@ -105,8 +106,7 @@ def load_tables(
 ) -> LoadResult:
     """Load every file version of ``tables.drop_files`` into ``target``.
 
-    ``id_base`` numbers the facts densely from that value (streaming batches use disjoint
-    ranges); without it, ids come from ``monotonically_increasing_id``. With a ``ledger``, the
+    Fact ids start at ``id_base`` (streaming batches use disjoint ranges). With a ``ledger``, the
     versions taken are appended to the target's ledger table after all other writes.
     ``stop_after_facts`` raises after the fact tables are written and before the rejects, to
     exercise recovery.
@@ -121,21 +121,31 @@ def load_tables(
     decoded = DecodedCaches(decoded.tables, decoded.selection, decoded.caches, decoded.cells,
                             decoded.records, decoded.cache_checks, status)
 
-    checked = _stage(
-        wide.check_records(loaded_dataset_records(decoded), tolerance, carry=RECORD),
-        f"{staging}/checked", partition_by=("dataset", "validy"))
-
-    facts = wide.valid_facts(checked, carry=RECORD).withColumn(
-        "created_at", load_time_column(load_epoch))
-    facts = with_row_id(facts) if id_base is None else with_dense_id(facts, id_base)
-    facts = _stage(facts, f"{staging}/facts", partition_by=("dataset",))
+    # Each checked record gets a dense sequence number when it is staged; a fact's id is
+    # id_base + 12 * record_seq + month - 1, so ids are unique over both datasets and the same
+    # whenever the staged records are read again.
+    checked = with_dense_id(
+        wide.check_records(loaded_dataset_records(decoded), tolerance, carry=RECORD), 0,
+        "record_seq")
+    checked = _stage(checked, f"{staging}/checked", partition_by=("dataset", "validy"))
+    if id_base:
+        top = checked.agg(F.max("record_seq")).first()[0]
+        if top is not None and 12 * (top + 1) > (1 << BATCH_ID_SHIFT):
+            raise ValueError(f"load {load_key} holds more facts than one id range allows")
+
+    facts = wide.valid_facts(checked, carry=(*RECORD, "record_seq")).select(
+        *RECORD, "month",
+        (F.lit(id_base or 0).cast("long") + F.col("record_seq") * 12 + F.col("month") - 1)
+        .alias("id"),
+        "year_month", "uf", "product", "unit", "volume",
+        load_time_column(load_epoch).alias("created_at"),
+    )
     for spec in DATASETS:
         target.append(facts.where(F.col("dataset") == spec.name).select(*FACT_TABLE_COLUMNS),
                       spec.fact_table, load_key)
     if stop_after_facts:
         raise RuntimeError(f"load {load_key} stopped after its fact tables were written")
     rejects = wide.rejected_records(checked, carry=RECORD)
-    rejects = _stage(rejects, f"{staging}/rejects", partition_by=("dataset",))
     for spec in DATASETS:
         target.append(rejects.where(F.col("dataset") == spec.name).select(*REJECT_TABLE_COLUMNS),
                       spec.reject_table, load_key)
