@@ -57,3 +57,9 @@ def in_folder(path: Column, folder: str) -> Column:
     if not folder.endswith("/"):
         folder += "/"
     return parent_folder(path) == F.lit(folder)
+
+
+def file_path(folder: Column, stem_col: Column, extension_col: Column) -> Column:
+    """Path of a file from its folder, stem and extension; no separator is added after the folder,
+    so the folder is given with its trailing '/'."""
+    return F.concat(folder, stem_col, F.lit("."), extension_col)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.datasets import DATASETS, EXPECTED_FIELDS, REPORT_SHEET
@@ -10,7 +10,7 @@ from sheetfold.operators.files import DEFAULT_DROP_FOLDER, workbook_files
 from sheetfold.sources.tables import CacheTables
 
 
-def _dataset_rows() -> "F.Column":
+def _dataset_rows() -> Column:
     return F.explode(F.array(*[
         F.struct(F.lit(d.name).alias("dataset"), F.lit(d.pivot_name).alias("pivot_name"))
         for d in DATASETS
@@ -39,7 +39,7 @@ def selected_caches(selection: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("dataset")).alias("datasets"))
 
 
-def _folded(c: F.Column) -> F.Column:
+def _folded(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 

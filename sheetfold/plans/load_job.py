@@ -24,6 +24,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +33,7 @@ from sheetfold.functions.ids import BATCH_ID_SHIFT, load_time_seconds, with_dens
 from sheetfold.functions.ids import load_time_column
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators import wide
-from sheetfold.operators.decode import (
-    DecodedCaches,
-    decode_caches,
-    ingest_status,
-    loaded_dataset_records,
-    summarize_caches,
-)
+from sheetfold.operators.decode import DecodedCaches, decode_caches, loaded_dataset_records
 from sheetfold.operators.files import DEFAULT_DROP_FOLDER
 from sheetfold.operators.loads import RECORD, ledger_entries
 from sheetfold.session import new_work_dir
@@ -84,11 +79,7 @@ def stage_decoded(tables: CacheTables, staging: str,
                   drop_folder: str = DEFAULT_DROP_FOLDER) -> DecodedCaches:
     """Decode and write the assembled records once; status and checks read the written copy."""
     decoded = decode_caches(tables, drop_folder)
-    records = _stage(decoded.records, f"{staging}/records")
-    checks = summarize_caches(records, tables.cache_fields)
-    status = ingest_status(tables, decoded.selection, checks, drop_folder)
-    return DecodedCaches(tables, decoded.selection, decoded.caches, decoded.cells, records,
-                         checks, status)
+    return decoded.with_records(_stage(decoded.records, f"{staging}/records"), drop_folder)
 
 
 def load_tables(
@@ -124,10 +115,13 @@ def load_tables(
     # Each checked record gets a dense sequence number when it is staged; a fact's id is
     # id_base + 12 * record_seq + month - 1, so ids are unique over both datasets and the same
     # whenever the staged records are read again.
-    checked = with_dense_id(
-        wide.check_records(loaded_dataset_records(decoded), tolerance, carry=RECORD), 0,
-        "record_seq")
-    checked = _stage(checked, f"{staging}/checked", partition_by=("dataset", "validy"))
+    pending = wide.check_records(loaded_dataset_records(decoded), tolerance, carry=RECORD)
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked = _stage(with_dense_id(pending, 0, "record_seq"), f"{staging}/checked",
+                         partition_by=("dataset", "validy"))
+    finally:
+        pending.unpersist()
     if id_base:
         top = checked.agg(F.max("record_seq")).first()[0]
         if top is not None and 12 * (top + 1) > (1 << BATCH_ID_SHIFT):

@@ -17,6 +17,7 @@ from sheetfold.datasets import DATASETS, DERIVATIVES, dataset_by_pivot
 from sheetfold.functions.ids import load_time_seconds
 from sheetfold.operators import decode, files, loads, pivots
 from sheetfold.plans.load_job import load_tables, parquet_target, read_ledger
+from sheetfold.sinks.tables import TableTarget
 from sheetfold.sources.tables import CacheTables, read_table
 
 
@@ -208,7 +209,7 @@ MISSING_TABLE = "missing_requested_files"
 
 
 def consume_announcements(spark: SparkSession, tables: CacheTables, announcements: DataFrame,
-                          target, load_time: dt.datetime | None = None) -> DataFrame:
+                          target: TableTarget, load_time: dt.datetime | None = None) -> DataFrame:
     """The queue consumer: load each announced workbook version once, however often announced.
 
     Missing stems are written to a report instead of stopping the consumer. The versions matched

@@ -33,3 +33,11 @@ def test_name_parts(spark, path, name, stem, ext, parent):
 def test_detected_format(spark, magic, fmt):
     df = spark.createDataFrame([(bytearray(magic),)], "magic binary")
     assert df.select(paths.detected_format(F.col("magic"))).first()[0] == fmt
+
+
+def test_path_round_trip(spark):
+    df = spark.createDataFrame([("/data/drop/a.xlsx.b.xlsx",)], "path string")
+    name = paths.file_name(F.col("path"))
+    rebuilt = paths.file_path(paths.parent_folder(F.col("path")), paths.stem(name),
+                              paths.extension(name))
+    assert df.select(rebuilt).first()[0] == "/data/drop/a.xlsx.b.xlsx"
