@@ -28,7 +28,7 @@ from sheetfold.datasets import NON_NUMBER_TAGS, NUMBER_FIELDS, TEXT_FIELDS
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators.files import DEFAULT_DROP_FOLDER, classify_files
 from sheetfold.operators.pivots import select_pivots, selected_caches
-from sheetfold.session import checkpoint_root
+from sheetfold.session import new_work_dir
 from sheetfold.sources.tables import CacheTables
 
 RECORD_KEY = ("file_id", "cache_id", "record_no")
@@ -117,15 +117,17 @@ class DecodedCaches:
                              checks, status)
 
     def materialized(self, drop_folder: str = DEFAULT_DROP_FOLDER) -> "DecodedCaches":
-        """Checkpoint the assembled records so that the cells are decoded once.
+        """Write the assembled records once so that the cells are decoded once.
 
         File checks, status and record-level outputs all read the records; without a written
-        copy each of them would decode the whole cell table again. The checkpoint goes to the
-        session's shared checkpoint folder and cuts the lineage.
+        copy each of them would decode the whole cell table again. The copy is a Parquet table in
+        a fresh folder below the session's shared checkpoint folder, which cuts the lineage.
         """
-        checkpoint_root(self.records.sparkSession)
-        return self.with_records(self.records.checkpoint(eager=True), drop_folder)
-
+        spark = self.records.sparkSession
+        path = new_work_dir(spark, "records")
+        self.records.write.parquet(path)
+        written = spark.read.schema(self.records.schema).parquet(path)
+        return self.with_records(written, drop_folder)
 
 def decode_caches(tables: CacheTables, drop_folder: str = DEFAULT_DROP_FOLDER) -> DecodedCaches:
     selection = select_pivots(tables, drop_folder)
