@@ -130,8 +130,7 @@ def coverage_gaps(facts: DataFrame) -> DataFrame:
     """Years inside the reported span where a reporting state and product have no fact."""
     known = dated(facts).where(F.col("uf").isNotNull() & F.col("product").isNotNull())
     present = known.select("uf", "product", F.year("year_month").alias("year")).distinct()
-    span = known.select(F.min(F.year("year_month")).alias("lo"),
-                        F.max(F.year("year_month")).alias("hi"))
+    span = present.select(F.min("year").alias("lo"), F.max("year").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     expected = present.select("uf", "product").distinct().select(
         "uf", "product", F.explode(F.sequence(lo, hi)).alias("year"))
