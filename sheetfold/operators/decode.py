@@ -34,9 +34,6 @@ from sheetfold.sources.tables import CacheTables
 RECORD_KEY = ("file_id", "cache_id", "record_no")
 WIDE_COLUMNS = ("product", "year", "uf", "unit", *MONTH_LABELS, "total")
 
-# Failure reasons of a workbook, in the order they are reported.
-FAILURE_REASONS = ("unreadable", "pivot_missing", "bad_index", "ragged_record", "bad_number")
-
 
 def decode_cache_cells(cells: DataFrame, fields: DataFrame, items: DataFrame) -> DataFrame:
     """Decoded cells: field name, decoded value and how it decoded (item, missing_item,

@@ -29,8 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.datasets import DATASETS
-from sheetfold.functions.ids import BATCH_ID_SHIFT, load_time_seconds, with_dense_id
-from sheetfold.functions.ids import load_time_column
+from sheetfold.functions.ids import (
+    BATCH_ID_SHIFT,
+    load_time_column,
+    load_time_seconds,
+    with_dense_id,
+)
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators import wide
 from sheetfold.operators.decode import DecodedCaches, decode_caches, loaded_dataset_records
@@ -97,8 +101,9 @@ def load_tables(
 ) -> LoadResult:
     """Load every file version of ``tables.drop_files`` into ``target``.
 
-    Fact ids start at ``id_base`` (streaming batches use disjoint ranges). With a ``ledger``, the
-    versions taken are appended to the target's ledger table after all other writes.
+    Fact ids start at ``id_base``; a streaming batch passes its own range of 2**40 ids, and the
+    load refuses to overflow it. With a ``ledger``, the versions taken are appended to the
+    target's ledger table after all other writes.
     ``stop_after_facts`` raises after the fact tables are written and before the rejects, to
     exercise recovery.
     """
@@ -122,7 +127,7 @@ def load_tables(
                          partition_by=("dataset", "validy"))
     finally:
         pending.unpersist()
-    if id_base:
+    if id_base is not None:
         top = checked.agg(F.max("record_seq")).first()[0]
         if top is not None and 12 * (top + 1) > (1 << BATCH_ID_SHIFT):
             raise ValueError(f"load {load_key} holds more facts than one id range allows")
