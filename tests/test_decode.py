@@ -11,6 +11,7 @@ def frame(spark, name, rows):
 
 
 def test_cells_decode_per_cell(spark):
+    # Two small caches made up for the test, with a missing item, a bad index and inline text.
     fields = frame(spark, "cache_fields", [
         (1, 1, 0, "COMBUSTÍVEL", True, 2), (1, 1, 1, "ANO", True, 0), (1, 1, 2, "Jan", True, 0),
         (2, 1, 0, "COMBUSTÍVEL", True, 2), (2, 1, 1, "ANO", True, 0), (2, 1, 2, "Jan", True, 0),

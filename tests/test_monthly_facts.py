@@ -19,6 +19,7 @@ LOAD = int(dt.datetime(2024, 5, 6, 7, 8, 9, tzinfo=dt.timezone.utc).timestamp())
 
 
 def record(months=None, total=78.0, year=2020.0, state="SÃO PAULO", unit="m3", product="GASOLINA C"):
+    """A wide record made up for the test: months 1..12 adding up to 78 unless overridden."""
     months = BASE if months is None else months
     return (product, year, state, unit, *months, total, None)
 
