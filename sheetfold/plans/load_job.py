@@ -98,6 +98,7 @@ def load_tables(
     tolerance: float | None = None,
     ledger: DataFrame | None = None,
     stop_after_facts: bool = False,
+    reject_detail: bool = False,
 ) -> LoadResult:
     """Load every file version of ``tables.drop_files`` into ``target``.
 
@@ -105,7 +106,8 @@ def load_tables(
     load refuses to overflow it. With a ``ledger``, the versions taken are appended to the
     target's ledger table after all other writes.
     ``stop_after_facts`` raises after the fact tables are written and before the rejects, to
-    exercise recovery.
+    exercise recovery. ``reject_detail`` adds the source path, the month sum and the reason
+    (missing_total, rounding or mismatch) to each reject row.
     """
     load_key = load_key or uuid.uuid4().hex[:16]
     load_epoch = load_time_seconds(load_time)
@@ -145,9 +147,14 @@ def load_tables(
     if stop_after_facts:
         raise RuntimeError(f"load {load_key} stopped after its fact tables were written")
     rejects = wide.rejected_records(checked, carry=RECORD)
+    detail: tuple[str, ...] = ()
+    if reject_detail:
+        rejects = with_reject_detail(checked, status)
+        detail = REJECT_DETAIL_COLUMNS
     for spec in DATASETS:
-        target.append(rejects.where(F.col("dataset") == spec.name).select(*REJECT_TABLE_COLUMNS),
-                      spec.reject_table, load_key)
+        target.append(
+            rejects.where(F.col("dataset") == spec.name).select(*REJECT_TABLE_COLUMNS, *detail),
+            spec.reject_table, load_key)
 
     if ledger is not None:
         target.append(ledger_entries(decoded, ledger, load_epoch, drop_folder), LEDGER_TABLE,
@@ -156,6 +163,20 @@ def load_tables(
                       rejects.select("dataset", *REJECT_TABLE_COLUMNS))
 
 
+REJECT_DETAIL_COLUMNS = ("path", "month_sum", "reason")
+
+
+def with_reject_detail(checked: DataFrame, status: DataFrame) -> DataFrame:
+    """Rejected records with their source path, month sum and reason."""
+    paths = status.select("file_id", "path")
+    total_missing = F.col("total").isNull() | F.isnan("total")
+    reason = (F.when(total_missing, "missing_total")
+              .when(F.abs(F.col("total") - F.col("month_sum")) <= wide.ROUNDING_LIMIT, "rounding")
+              .otherwise("mismatch"))
+    return checked.where(F.col("validy") == 0).join(paths, "file_id", "left").select(
+        *RECORD, *wide.REJECT_COLUMNS, "path", "month_sum", reason.alias("reason"))
+
+
 def _read_datasets(spark: SparkSession, target: TableTarget, table_of, columns,
                    schema: str, with_load_key: bool = False) -> DataFrame:
     extra = ["load_key"] if with_load_key else []

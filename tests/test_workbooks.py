@@ -63,3 +63,20 @@ def test_ledger_update_leaves_only_failed_versions(spark, data_dir):
     failed = new_rows.where(F.col("outcome") == "failed").select("path", "modification_time", "length")
     assert sorted(map(tuple, left.select("path", "modification_time", "length").collect())) == \
         sorted(map(tuple, failed.collect()))
+
+
+def test_reject_detail_is_opt_in(spark):
+    import os
+
+    from sheetfold.plans.load_job import load_tables, parquet_target
+    from sheetfold.sources.tables import CacheTables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    target = parquet_target(spark, "test-reject-detail")
+    load_tables(spark, CacheTables.read(spark, folder), target, reject_detail=True)
+    written = spark.read.parquet(target.table_path("report_combustiveis_derivados_errors"))
+    assert {"path", "month_sum", "reason"} <= set(written.columns)
+    rows = written.collect()
+    assert rows and all(r.path and r.path.startswith("/data/drop/") for r in rows)
+    assert {r.reason for r in rows} <= {"missing_total", "rounding", "mismatch"}
+    assert all((r.reason == "missing_total") == (r.total is None or r.total != r.total) for r in rows)
