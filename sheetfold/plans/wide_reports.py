@@ -47,94 +47,117 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_by_state_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated volume and fact count per month, state, product and unit (dated facts only)."""
     return fact_reports.volume_by_state_product_month(validated_facts(spark, data_dir))
 
 
 def annual_volume_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated volume per calendar year and state, all products and units together."""
     return fact_reports.annual_volume_by_state(validated_facts(spark, data_dir))
 
 
 def national_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-wide validated volume per month, product and unit, with the number of states reporting."""
     return fact_reports.national_monthly_volume(validated_facts(spark, data_dir))
 
 
 def product_share_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of its state's yearly validated volume."""
     return fact_reports.product_share_by_state_year(validated_facts(spark, data_dir))
 
 
 def yoy_growth_by_state_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly validated volume per state and product against the year before, with the growth rate."""
     return fact_reports.yoy_growth_by_state_product(validated_facts(spark, data_dir))
 
 
 def rolling_12_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month validated volume per state, product and unit, counting reported months only."""
     return fact_reports.rolling_12_month_volume(validated_facts(spark, data_dir))
 
 
 def top_states_per_product_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states with the largest validated volume per product and year."""
     return fact_reports.top_states_per_product_year(validated_facts(spark, data_dir))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each calendar month in a product's validated volume over all years and states."""
     return fact_reports.seasonality_profile(validated_facts(spark, data_dir))
 
 
 def cumulative_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date validated volume per state, product and unit, month by month."""
     return fact_reports.cumulative_year_to_date(validated_facts(spark, data_dir))
 
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated volume against the calendar month just before, per state, product and unit."""
     return fact_reports.month_over_month_change(validated_facts(spark, data_dir))
 
 
 def state_year_wide_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated facts pivoted back to one row per year, state and product, a column per month."""
     return fact_reports.state_year_wide_summary(validated_facts(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years inside the reported span in which a reporting state and product have no validated fact."""
     return fact_reports.coverage_gaps(validated_facts(spark, data_dir))
 
 
 def zero_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of validated facts per product whose volume is zero (missing months look the same)."""
     return fact_reports.zero_volume_share(validated_facts(spark, data_dir))
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of monthly volume per product."""
     return fact_reports.approx_volume_quantiles(validated_facts(spark, data_dir))
 
 
 def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly series volumes further than five median absolute deviations from the series median."""
     return fact_reports.volume_outliers(validated_facts(spark, data_dir))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month volume forecast per state and product from the validated monthly history."""
     return forecast.volume_forecast(validated_facts(spark, data_dir))
 
 
 def duplicate_wide_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide records delivered more than once, with their number of copies."""
     return wide_profile.duplicate_wide_records(read_table(spark, data_dir, "wide_reports"))
 
 
 def state_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State names spelled several ways (padding, case, accents) that the load keeps apart."""
     return wide_profile.state_name_variants(read_table(spark, data_dir, "wide_reports"))
 
 
 def unit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit spelling with its canonical form and row count."""
     return wide_profile.unit_variants(read_table(spark, data_dir, "wide_reports"))
 
 
 def bad_year_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide records whose year is null, NaN, fractional or outside 1000 to 9999."""
     return wide_profile.bad_year_records(read_table(spark, data_dir, "wide_reports"))
 
 
 def negative_volume_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative monthly volumes in wide records, which the total check cannot catch."""
     return wide_profile.negative_volume_records(read_table(spark, data_dir, "wide_reports"))
 
 
 def missing_month_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide records with months not reported, which the load turns into zeros."""
     return wide_profile.missing_month_records(read_table(spark, data_dir, "wide_reports"))
 
 
 def reject_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rejects and reject rate of the total check per state."""
     return wide_profile.reject_rate_by_state(read_table(spark, data_dir, "wide_reports"))
 
 
