@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 
 class TableTarget:
+    """Where a load appends its tables; every write belongs to one load, named by ``load_key``."""
+
     def append(self, df: DataFrame, table: str, load_key: str) -> None:
         raise NotImplementedError
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        """All rows appended to ``table``; ``schema`` (a DDL string) lets an empty table read."""
         raise NotImplementedError
 
 
