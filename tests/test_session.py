@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sheetfold.session import checkpoint_root, local_path, new_work_dir
+from sheetfold.session import checkpoint_root, new_work_dir
 
 
 def test_work_dirs_are_fresh_and_below_the_checkpoint_folder(spark):
@@ -11,9 +11,3 @@ def test_work_dirs_are_fresh_and_below_the_checkpoint_folder(spark):
     first, second = new_work_dir(spark, "load"), new_work_dir(spark, "load")
     assert first != second
     assert first.startswith(root + "/load-") and second.startswith(root + "/load-")
-
-
-def test_local_path_drops_the_file_scheme():
-    assert local_path("file:/tmp/x") == "/tmp/x"
-    assert local_path("file:///tmp/x") == "/tmp/x"
-    assert local_path("/tmp/x") == "/tmp/x"
