@@ -121,11 +121,6 @@ def facts_to_wide(facts: DataFrame, decoded: DecodedCaches) -> DataFrame:
     return joined.select(*RECORD, *MONTH_LABELS, "total", matches.alias("matches"))
 
 
-def with_file_times(facts: DataFrame, drop_files: DataFrame) -> DataFrame:
-    """Facts with their file's path and modification time (the listing has one row per file)."""
-    return facts.join(drop_files.select("file_id", "path", "modification_time"), "file_id")
-
-
 def release_candidates(facts: DataFrame, drop_files: DataFrame) -> DataFrame:
     """Per key and file version: summed volume and the version's modification time."""
     dated = facts.where(F.col("year_month").isNotNull())

@@ -7,7 +7,11 @@ import tempfile
 import zipfile
 
 from sheetfold.operators.decode import decode_caches, read_pivot_cache
-from sheetfold.sources.workbooks import extract_pivot_caches, list_drop_folder_files
+from sheetfold.sources.workbooks import (
+    extract_pivot_caches,
+    extraction_errors,
+    list_drop_folder_files,
+)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -94,7 +98,8 @@ def test_workbooks_extract_decode_and_load(spark):
     listing = list_drop_folder_files(spark, folder)
     assert listing.count() == 3
 
-    tables = extract_pivot_caches(spark, folder, tempfile.mkdtemp(prefix="staging-"))
+    staging = tempfile.mkdtemp(prefix="staging-")
+    tables = extract_pivot_caches(spark, folder, staging)
     decoded = decode_caches(tables, drop_folder=folder)
     status = {os.path.basename(r.path): (r.status, r.reason) for r in decoded.status.collect()}
     assert status == {"vendas.xlsx": ("loaded", None),
@@ -107,5 +112,9 @@ def test_workbooks_extract_decode_and_load(spark):
     assert records[0].Dez is None and records[0].total == 11.0
     diesel = read_pivot_cache(decoded, "diesel").collect()
     assert [(r.product, r.uf, r.total) for r in diesel] == [("ÓLEO DIESEL S-10", "BAHIA", 36.0)]
+    errors = extraction_errors(spark, staging).collect()
+    truncated = [r for r in listing.collect() if r.path.endswith("truncated.xlsx")]
+    assert [r.file_id for r in errors] == [truncated[0].file_id]
+    assert "BadZipFile" in errors[0].error
     fields = tables.cache_fields.where("field_name = 'PREÇO MÉDIO'").collect()
     assert {r.database_field for r in fields} == {False}
