@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from sheetfold.llm import (
     exact_dedup,
     near_dedup,
     quality_rules,
+    secret_scan,
     site_quality,
     source_mix,
+    surrogates,
 )
 
 
@@ -74,3 +78,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the one that stays of all with its text, found with a new digest index."""
     found = exact_dedup.deduplicate(documents(spark, data_dir), exact_dedup.DigestIndex(spark))
     return found.select("doc_id", "keep_id", "group_size", "kept", _hex("digest").alias("text_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, spans and a digest of the secrets in each document."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    count = {kind: (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long")
+             for kind in secret_scan.KINDS}
+    every = F.array_sort(F.concat("spans", "learned"), lambda a, b: F.coalesce(
+        F.nullif(F.signum(a["start"] - b["start"]).cast("int"), F.lit(0)),
+        F.signum(_kind_rank(a["kind"]) - _kind_rank(b["kind"])).cast("int")))
+    return found.select(
+        "doc_id", *[n.alias(f"n_{kind}") for kind, n in count.items()],
+        F.sha2(secret_scan.spans_text(F.col("spans")), 256).alias("base_sha256"),
+        secret_scan.spans_text(every).alias("spans"))
+
+
+def _kind_rank(kind):
+    return F.array_position(F.array(*[F.lit(k) for k in (*secret_scan.KINDS, secret_scan.LEARNED)]), kind)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced.
+
+    The key is the session's ``spark.sheetfold.surrogates.key``; without it every run draws a new one.
+    """
+    key = spark.conf.get("spark.sheetfold.surrogates.key", None) or secrets.token_hex(32)
+    return surrogates.replace_personal_data(documents(spark, data_dir), key).select(
+        "doc_id", "text", "entity_kinds")
