@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm import (
     byte_pairs,
+    context_model,
     exact_dedup,
     near_dedup,
     quality_rules,
@@ -63,6 +64,12 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          "n_repeat_words", "base_failed", "kept", "score")
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each text by word counts and by a byte model of four fifths of the corpus."""
+    return context_model.score_texts(documents(spark, data_dir),
+                                     F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     tokens = byte_pairs.read_ranks()
