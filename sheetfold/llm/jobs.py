@@ -11,6 +11,7 @@ from sheetfold.llm import (
     byte_pairs,
     context_model,
     exact_dedup,
+    line_dedup,
     near_dedup,
     quality_rules,
     secret_scan,
@@ -57,6 +58,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("source"), F.col("lang"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that earlier documents have in nearly the same words."""
+    return line_dedup.drop_repeated_lines(documents(spark, data_dir)).select("doc_id", "text")
+
+
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     judged = quality_rules.judge_by_rules(documents(spark, data_dir), labels(spark, data_dir))
