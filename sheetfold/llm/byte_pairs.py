@@ -15,15 +15,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Text is cut into pieces by this pattern, and each piece is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Words and pieces remembered per Python worker; a memory is emptied when it is full.
-MEMORY_PIECES = 300_000
+MEMORY_PIECES = 150_000
+# Tokens in one batch of results, about.
+BATCH_TOKENS = 1_000_000
 
 
 def read_ranks(path: str | None = None) -> tuple[bytes, ...]:
@@ -153,32 +154,32 @@ def _encoder(tokens: tuple[bytes, ...], pattern: str) -> PieceEncoder:
     return PieceEncoder(tokens, pattern)
 
 
-def encode(spark: SparkSession, text: Column, tokens: tuple[bytes, ...],
-           pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text as an array of ints; a null or empty text has none.
+def encode_texts(docs: DataFrame, tokens: tuple[bytes, ...], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode ``text`` and decode it again.
 
-    Text that looks like a special token is ordinary text.
+    Returns one row per row of ``docs``: ``doc_id, source, lang, token_ids`` (array of ints) and
+    ``decoded`` (the bytes that these ids stand for). A null or empty text has no ids. Text that looks
+    like a special token is ordinary text.
     """
-    shared = spark.sparkContext.broadcast(tokens)
-
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids_of = _encoder(shared.value, pattern).encode
-        for texts in batches:
-            yield pd.Series([ids_of(t or "") for t in texts], dtype=object)
-
-    return token_ids(text)
-
-
-def decode(spark: SparkSession, ids: Column, tokens: tuple[bytes, ...]) -> Column:
-    """The bytes that an array of token ids stands for; null ids give no bytes."""
-    shared = spark.sparkContext.broadcast(tokens)
-
-    @F.pandas_udf("binary")
-    def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
-        for rows in batches:
-            yield pd.Series([b"" if r is None else b"".join(map(token, r.tolist())) for r in rows],
-                            dtype=object)
-
-    return token_bytes(ids)
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, bytes_of = _encoder(shared.value, pattern).encode, shared.value.__getitem__
+        for batch in batches:
+            start = 0
+            while start < len(batch):  # results leave in small batches, which bounds their memory
+                ids, decoded, size = [], [], 0
+                while start + len(ids) < len(batch) and size < BATCH_TOKENS:
+                    ids.append(ids_of(batch["text"][start + len(ids)].as_py() or ""))
+                    decoded.append(b"".join(map(bytes_of, ids[-1].tolist())))
+                    size += len(ids[-1])
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+                rows = batch.slice(start, len(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], rows["source"], rows["lang"], lists, pa.array(decoded, pa.binary())],
+                    ["doc_id", "source", "lang", "token_ids", "decoded"])
+                start += len(ids)
+
+    return docs.select("doc_id", "source", "lang", "text").mapInArrow(
+        encoded, "doc_id long, source string, lang string, token_ids array<int>, decoded binary")

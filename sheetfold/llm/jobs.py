@@ -78,13 +78,10 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokens = byte_pairs.read_ranks()
-    ids = documents(spark, data_dir).select(
-        "doc_id", byte_pairs.encode(spark, F.col("text"), tokens).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(spark, F.col("ids"), tokens), 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode_texts(documents(spark, data_dir), byte_pairs.read_ranks())
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

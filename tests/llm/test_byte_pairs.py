@@ -2,7 +2,7 @@ import random
 
 import tiktoken
 
-from sheetfold.llm.byte_pairs import SPLIT_PATTERN, PieceEncoder, decode, encode, read_ranks
+from sheetfold.llm.byte_pairs import SPLIT_PATTERN, PieceEncoder, encode_texts, read_ranks
 from tests.llm.frames import documents, odd_rows
 
 
@@ -24,11 +24,12 @@ def test_random_texts_encode_as_tiktoken_does():
 
 def test_round_trip_over_odd_rows(spark):
     tokens = read_ranks()
-    docs = documents(spark, odd_rows())
-    ids = docs.withColumn("ids", encode(spark, docs["text"], tokens))
+    rows = odd_rows()
+    docs = documents(spark, rows).coalesce(1)
     other = reference(tokens)
-    rows = ids.withColumn("back", decode(spark, ids["ids"], tokens)).collect()
-    assert len(rows) == len(odd_rows())
-    for r in rows:
-        assert r.ids == other.encode_ordinary(r.text or "")
-        assert bytes(r.back) == (r.text or "").encode()
+    found = encode_texts(docs, tokens).collect()
+    assert len(found) == len(rows)
+    for r, (doc_id, text, _) in zip(found, rows):
+        assert r.doc_id == doc_id
+        assert r.token_ids == other.encode_ordinary(text or "")
+        assert bytes(r.decoded) == (text or "").encode()
