@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Words and pieces remembered per Python worker; a memory is emptied when it is full.
-MEMORY_PIECES = 150_000
+MEMORY_PIECES = 500_000
 # Tokens in one batch of results, about.
 BATCH_TOKENS = 1_000_000
 
