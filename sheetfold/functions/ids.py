@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetfold.session import new_work_dir
+
 
 def load_time_seconds(load_time: dt.datetime | None = None) -> int:
     """Epoch seconds of the load time, taken once per load and truncated to whole seconds.
@@ -34,29 +36,27 @@ def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-# Rows per micro-batch that a batch-scoped id can number: ids are batch_id * 2^40 + row number.
-BATCH_ID_SHIFT = 40
-
-
-def with_dense_id(df: DataFrame, base: int | Column, name: str = "id") -> DataFrame:
+def with_dense_id(df: DataFrame, base: int | Column, name: str = "id", staging: str | None = None,
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Number rows ``base, base + 1, ...`` without moving rows between partitions.
 
-    Counts per partition (one small row per partition, a bounded side) give each partition an
-    offset; a row's id is its partition's offset plus its position there. The caller persists
-    ``df`` first so that both passes see the same partitions.
+    The rows are first written with the partition and position they had, to ``staging`` or a new folder
+    below the checkpoint folder. Everything else reads that copy, so the numbers stay the same however
+    often the plan behind ``df`` would run. Counts per partition (one small row each) give each partition
+    its offset.
     """
+    spark = df.sparkSession
+    staging = staging or new_work_dir(spark, "numbered")
     tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (base if isinstance(base, Column) else F.lit(base)).cast("long")
-                    + F.col("_offset") + position)
-        .drop("_part", "_mono", "_offset")
-    )
+    tagged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    written = spark.read.schema(tagged.schema).parquet(staging)
+    counts = written.groupBy("_part").agg(F.max("_mono").alias("_last"))
+    start = F.shiftleft(F.col("_part").cast("long"), 33)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(
+        F.sum(F.col("_last") - start + 1).over(earlier), F.lit(0)).alias("_offset"))
+    first = base if isinstance(base, Column) else F.lit(base)
+    return written.join(F.broadcast(offsets), "_part").withColumn(
+        name, first.cast("long") + F.col("_offset") + F.col("_mono") - start
+    ).select(*df.columns, name)

@@ -1,10 +1,12 @@
 """Twelve-month volume forecast per state and product.
 
-The model is a seasonal mean with a trend factor, chosen because monthly fuel sales repeat a
-yearly pattern: the forecast for a month is the mean volume of the same calendar month in the
-last three years that reported it, scaled by the ratio of the latest twelve months to the twelve
-before them. A series with no history for a calendar month falls back to its mean over the
-latest twelve reported months.
+The forecast covers the twelve months after the last month in the data, the same for every series. The
+model is a seasonal mean with a trend factor, because monthly fuel sales repeat a yearly pattern: the
+forecast for a month is the mean volume of the same calendar month in the last three years, as far as
+reported, scaled by the trend. The trend compares the last twelve months with the twelve before them,
+over the calendar months that both report; without such months it is 1. A series with no volume for a
+calendar month falls back to its mean over the last twelve months, and one that reports nothing in
+three years gets no forecast.
 
 It is computed with joins and aggregates over one row per series and month, so a series holds
 at most one row per calendar month and the work grows with the number of series, not with the
@@ -29,17 +31,20 @@ def volume_forecast(facts: DataFrame, horizon: int = HORIZON, seasons: int = SEA
     history = known.groupBy("uf", "product", month_index(F.col("year_month")).alias("m")).agg(
         F.sum("volume").alias("volume"))
 
-    latest = history.groupBy("uf", "product").agg(F.max("m").alias("last_m"))
-    recent = history.join(latest, ["uf", "product"]).groupBy("uf", "product", "last_m").agg(
-        F.sum(F.when(F.col("m") > F.col("last_m") - 12, F.col("volume"))).alias("recent"),
-        F.count(F.when(F.col("m") > F.col("last_m") - 12, True)).alias("recent_months"),
-        F.sum(F.when((F.col("m") <= F.col("last_m") - 12) & (F.col("m") > F.col("last_m") - 24),
-                     F.col("volume"))).alias("prior"),
-    )
-    trend = F.when((F.col("prior") > 0) & (F.col("recent") > 0),
-                   F.col("recent") / F.col("prior")).otherwise(F.lit(1.0))
-    basis = recent.select("uf", "product", "last_m", trend.alias("trend"),
-                          (F.col("recent") / F.col("recent_months")).alias("level"))
+    last = history.agg(F.max("m").alias("last_m"))
+    recent = history.crossJoin(F.broadcast(last)).where(F.col("m") > F.col("last_m") - 12 * seasons)
+    # One row per calendar month of a series, with its volumes of the last year and the year before.
+    age = F.floor((F.col("last_m") - F.col("m")) / 12)
+    years = recent.groupBy("uf", "product", "last_m", (F.col("m") % 12).alias("season")).agg(
+        F.sum(F.when(age == 0, F.col("volume"))).alias("now"),
+        F.sum(F.when(age == 1, F.col("volume"))).alias("before"))
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    basis = years.groupBy("uf", "product", "last_m").agg(
+        F.sum(F.when(both, F.col("now"))).alias("now"), F.sum(F.when(both, F.col("before"))).alias("before"),
+        F.avg("now").alias("level"))
+    trend = F.when((F.col("now") > 0) & (F.col("before") > 0), F.col("now") / F.col("before")).otherwise(1.0)
+    basis = basis.select("uf", "product", "last_m", trend.alias("trend"),
+                         F.coalesce("level", F.lit(0.0)).alias("level"))
 
     targets = basis.select(
         "uf", "product", "trend", "level",

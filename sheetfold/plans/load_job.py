@@ -24,17 +24,11 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.datasets import DATASETS
-from sheetfold.functions.ids import (
-    BATCH_ID_SHIFT,
-    load_time_column,
-    load_time_seconds,
-    with_dense_id,
-)
+from sheetfold.functions.ids import load_time_column, load_time_seconds, with_dense_id
 from sheetfold.functions.months import MONTH_LABELS
 from sheetfold.operators import wide
 from sheetfold.operators.decode import DecodedCaches, decode_caches, loaded_dataset_records
@@ -62,9 +56,10 @@ LEDGER_TABLE_SCHEMA = (
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What one load wrote: its status rows, facts and rejects (with their dataset)."""
+    """What one load wrote, read back from its target, and the first fact id it left free."""
 
     load_key: str
+    next_id: int
     status: DataFrame
     facts: DataFrame
     rejects: DataFrame
@@ -93,20 +88,16 @@ def load_tables(
     load_key: str | None = None,
     load_time: dt.datetime | None = None,
     staging: str | None = None,
-    id_base: int | None = None,
+    id_base: int = 0,
     drop_folder: str = DEFAULT_DROP_FOLDER,
     tolerance: float | None = None,
     ledger: DataFrame | None = None,
-    stop_after_facts: bool = False,
     reject_detail: bool = False,
 ) -> LoadResult:
     """Load every file version of ``tables.drop_files`` into ``target``.
 
-    Fact ids start at ``id_base``; a streaming batch passes its own range of 2**40 ids, and the
-    load refuses to overflow it. With a ``ledger``, the versions taken are appended to the
-    target's ledger table after all other writes.
-    ``stop_after_facts`` raises after the fact tables are written and before the rejects, to
-    exercise recovery. ``reject_detail`` adds the source path, the month sum and the reason
+    Fact ids start at ``id_base``. With a ``ledger``, the versions taken are appended to the
+    target's ledger table after all other writes. ``reject_detail`` adds the source path, the month sum and the reason
     (missing_total, rounding or mismatch) to each reject row.
     """
     load_key = load_key or uuid.uuid4().hex[:16]
@@ -123,20 +114,12 @@ def load_tables(
     # id_base + 12 * record_seq + month - 1, so ids are unique over both datasets and the same
     # whenever the staged records are read again.
     pending = wide.check_records(loaded_dataset_records(decoded), tolerance, carry=RECORD)
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked = _stage(with_dense_id(pending, 0, "record_seq"), f"{staging}/checked",
-                         partition_by=("dataset", "validy"))
-    finally:
-        pending.unpersist()
-    if id_base is not None:
-        top = checked.agg(F.max("record_seq")).first()[0]
-        if top is not None and 12 * (top + 1) > (1 << BATCH_ID_SHIFT):
-            raise ValueError(f"load {load_key} holds more facts than one id range allows")
+    checked = with_dense_id(pending, 0, "record_seq", f"{staging}/checked",
+                            partition_by=("dataset", "validy"))
 
     facts = wide.valid_facts(checked, carry=(*RECORD, "record_seq")).select(
         *RECORD, "month",
-        (F.lit(id_base or 0).cast("long") + F.col("record_seq") * 12 + F.col("month") - 1)
+        (F.lit(id_base).cast("long") + F.col("record_seq") * 12 + F.col("month") - 1)
         .alias("id"),
         "year_month", "uf", "product", "unit", "volume",
         load_time_column(load_epoch).alias("created_at"),
@@ -144,8 +127,6 @@ def load_tables(
     for spec in DATASETS:
         target.append(facts.where(F.col("dataset") == spec.name).select(*FACT_TABLE_COLUMNS),
                       spec.fact_table, load_key)
-    if stop_after_facts:
-        raise RuntimeError(f"load {load_key} stopped after its fact tables were written")
     rejects = wide.rejected_records(checked, carry=RECORD)
     detail: tuple[str, ...] = ()
     if reject_detail:
@@ -159,8 +140,19 @@ def load_tables(
     if ledger is not None:
         target.append(ledger_entries(decoded, ledger, load_epoch, drop_folder), LEDGER_TABLE,
                       load_key)
-    return LoadResult(load_key, status, facts.select("dataset", *FACT_TABLE_COLUMNS),
-                      rejects.select("dataset", *REJECT_TABLE_COLUMNS))
+    return LoadResult(load_key, id_base + 12 * checked.count(), status,
+                      _of_load(read_facts(spark, target, with_load_key=True), load_key),
+                      _of_load(read_rejects(spark, target, with_load_key=True), load_key))
+
+
+def _of_load(rows: DataFrame, load_key: str) -> DataFrame:
+    return rows.where(F.col("load_key") == load_key).drop("load_key")
+
+
+def load_status(tables: CacheTables, target: TableTarget, load_key: str, staging: str,
+                drop_folder: str = DEFAULT_DROP_FOLDER) -> None:
+    """Append only the status of every file version of ``tables.drop_files``, without loading it."""
+    target.append(stage_decoded(tables, staging, drop_folder).status, STATUS_TABLE, load_key)
 
 
 REJECT_DETAIL_COLUMNS = ("path", "month_sum", "reason")
@@ -194,10 +186,10 @@ def read_facts(spark: SparkSession, target: TableTarget, with_load_key: bool = F
                           FACT_TABLE_SCHEMA, with_load_key)
 
 
-def read_rejects(spark: SparkSession, target: TableTarget) -> DataFrame:
+def read_rejects(spark: SparkSession, target: TableTarget, with_load_key: bool = False) -> DataFrame:
     """Rejects of both datasets as written, with their dataset."""
     return _read_datasets(spark, target, lambda s: s.reject_table, REJECT_TABLE_COLUMNS,
-                          REJECT_TABLE_SCHEMA)
+                          REJECT_TABLE_SCHEMA, with_load_key)
 
 
 def read_status(spark: SparkSession, target: TableTarget) -> DataFrame:

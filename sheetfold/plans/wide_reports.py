@@ -7,11 +7,15 @@ its validated facts or profiles of the wide records themselves.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import load_time_seconds
 from sheetfold.operators import fact_reports, forecast, wide, wide_profile
+from sheetfold.plans.load_job import parquet_target
+from sheetfold.sinks.tables import TableTarget
 from sheetfold.sources.tables import read_table
 
 
@@ -24,9 +28,23 @@ def validated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.valid_facts(wide.check_records(_wide(spark, data_dir)))
 
 
-def monthly_facts(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
-    """Validated monthly facts of every wide record, stamped with one load time."""
-    return wide.monthly_facts(_wide(spark, data_dir), load_time_seconds(load_time))
+FACTS_TABLE = "monthly_facts"
+FACTS_SCHEMA = ("id bigint, year_month date, uf string, product string, unit string, volume double, "
+                "created_at timestamp")
+
+
+def monthly_facts(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None,
+                  target: TableTarget | None = None) -> DataFrame:
+    """Write the validated monthly facts of every wide record, and the rejects to the ``_errors`` table.
+
+    All facts carry one load time. Returns the facts as written to ``target`` (default: a new Parquet
+    target below the checkpoint folder).
+    """
+    target, key = target or parquet_target(spark, "monthly-facts"), uuid.uuid4().hex[:16]
+    records = _wide(spark, data_dir)
+    target.append(wide.monthly_facts(records, load_time_seconds(load_time)), FACTS_TABLE, key)
+    target.append(wide.monthly_rejects(records), f"{FACTS_TABLE}_errors", key)
+    return target.read(spark, FACTS_TABLE, FACTS_SCHEMA).where(F.col("load_key") == key).drop("load_key")
 
 
 def monthly_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from sheetfold.datasets import DATASETS, DERIVATIVES, dataset_by_pivot
 from sheetfold.functions.ids import load_time_seconds
 from sheetfold.operators import decode, files, loads, pivots
-from sheetfold.plans.load_job import load_tables, parquet_target, read_ledger
-from sheetfold.sinks.tables import TableTarget
+from sheetfold.plans.load_job import FACT_TABLE_SCHEMA, load_tables, parquet_target, read_ledger
+from sheetfold.session import new_work_dir
+from sheetfold.sinks.tables import TableTarget, read_newest
 from sheetfold.sources.tables import CacheTables, read_table
+from sheetfold.sources.workbooks import extract_pivot_caches
 
 
 def _tables(spark: SparkSession, data_dir: str) -> CacheTables:
@@ -35,6 +37,11 @@ def _records(spark: SparkSession, data_dir: str) -> decode.DecodedCaches:
     return decode.decode_caches(_tables(spark, data_dir)).materialized()
 
 
+RELEASE_TABLE = "latest_release_facts"
+RELEASE_SCHEMA = ("dataset string, uf string, product string, unit string, year_month date, volume double, "
+                  "file_id bigint, modification_time timestamp")
+
+
 def list_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """File versions a load may take, with stem, extension and detected format."""
     return files.list_drop_folder(read_table(spark, data_dir, "drop_files"))
@@ -119,9 +126,13 @@ def decode_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_summary_by_file(_decoded(spark, data_dir))
 
 
-def load_workbooks(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
-    """Run the batch load into a fresh Parquet target and return the facts it wrote."""
-    target = parquet_target(spark, "load-workbooks")
+def load_workbooks(spark: SparkSession, data_dir: str, load_time: dt.datetime | None = None,
+                   target: TableTarget | None = None) -> DataFrame:
+    """Run the batch load into ``target`` (Parquet or JDBC) and return the facts it wrote there.
+
+    The default is a fresh Parquet target below the checkpoint folder.
+    """
+    target = target or parquet_target(spark, "load-workbooks")
     result = load_tables(spark, _tables(spark, data_dir), target, load_time=load_time)
     return result.facts.select(*loads.LOADED_FACT_COLUMNS)
 
@@ -155,15 +166,24 @@ def preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = loads.unstamped_facts(decoded)
     for spec in DATASETS:
         print(f"{spec.fact_table}:")
-        facts.where(F.col("dataset") == spec.name).drop("dataset").printSchema()
+        spark.createDataFrame([], FACT_TABLE_SCHEMA).printSchema()
     return loads.preview_facts(facts, [d.name for d in DATASETS])
 
 
-def latest_release_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key's figure from the newest workbook version reporting it."""
+def latest_release_facts(spark: SparkSession, data_dir: str, target: TableTarget | None = None) -> DataFrame:
+    """Merge each key's figure from the newest workbook version reporting it into a stored table.
+
+    The table in ``target`` (default: a new one) is written anew as a whole by each merge, under a key
+    that follows the last one's. Keys that no workbook of ``data_dir`` reports keep their figures.
+    """
+    target = target or parquet_target(spark, "latest-release")
+    stored = target.read(spark, RELEASE_TABLE, RELEASE_SCHEMA)
+    last = stored.agg(F.max("load_key")).first()[0]
+    current = stored.where(F.col("load_key").eqNullSafe(F.lit(last))).drop("load_key")
     decoded = _records(spark, data_dir)
     candidates = loads.release_candidates(loads.unstamped_facts(decoded), decoded.tables.drop_files)
-    return loads.upsert_latest(None, candidates).drop("modification_time")
+    target.append(loads.upsert_latest(current, candidates), RELEASE_TABLE, f"merge-{int(last[-12:]) + 1 if last else 1:012d}")
+    return read_newest(spark, target, RELEASE_TABLE, RELEASE_SCHEMA).drop("modification_time")
 
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +255,13 @@ def load_announced_files(spark: SparkSession, data_dir: str, load_time: dt.datet
     return facts.select(*loads.LOADED_FACT_COLUMNS)
 
 
+def load_folder(spark: SparkSession, folder: str, target: TableTarget) -> DataFrame:
+    """Load a real folder of ``.xlsx`` workbooks into ``target`` and return the facts written."""
+    tables = extract_pivot_caches(spark, folder, new_work_dir(spark, "extract"))
+    result = load_tables(spark, tables, target, drop_folder=folder)
+    return result.facts.select(*loads.LOADED_FACT_COLUMNS)
+
+
 def load_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many file versions arrived per day, by the status a load gives them."""
     decoded = _decoded(spark, data_dir)

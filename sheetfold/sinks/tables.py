@@ -15,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 class TableTarget:
     """Where a load appends its tables; every write belongs to one load, named by ``load_key``."""
 
@@ -26,6 +32,19 @@ class TableTarget:
         raise NotImplementedError
 
 
+def read_newest(spark: SparkSession, target: TableTarget, table: str, schema: str,
+                before: str | None = None) -> DataFrame:
+    """Rows of the last load by ``load_key``, for tables that each load writes anew as a whole.
+
+    ``before`` leaves out that load and later ones, so that a replayed load starts from the same rows.
+    """
+    rows = target.read(spark, table, schema)
+    if before is not None:
+        rows = rows.where(F.col("load_key") < before)
+    newest = rows.agg(F.max("load_key")).first()[0]
+    return rows.where(F.col("load_key").eqNullSafe(F.lit(newest))).drop("load_key")
+
+
 @dataclass(frozen=True)
 class ParquetTarget(TableTarget):
     root: str
@@ -37,6 +56,8 @@ class ParquetTarget(TableTarget):
         df.write.mode("overwrite").parquet(f"{self.table_path(table)}/load_key={load_key}")
 
     def read(self, spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+        if schema is not None and not exists(spark, self.table_path(table)):
+            return spark.createDataFrame([], f"{schema}, load_key string")
         reader = spark.read
         if schema is not None:
             reader = reader.schema(f"{schema}, load_key string")

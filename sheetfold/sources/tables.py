@@ -117,13 +117,13 @@ class CacheTables:
             cache_cells=read_table(spark, root, "cache_cells"),
         )
 
-    def restricted_to(self, file_ids: list[int]) -> "CacheTables":
-        """The same tables filtered to a known, small set of files.
+    def restricted_to(self, lowest: int | None, highest: int | None) -> "CacheTables":
+        """The same tables filtered to a range of file ids; without bounds, to no file.
 
-        The literal ``IN`` list reaches the Parquet scans as a pushed filter, so row groups of
-        other files are skipped by their statistics instead of being read and joined away.
+        The range reaches the Parquet scans as a pushed filter, so row groups of files outside it are
+        skipped by their statistics instead of being read and joined away.
         """
-        keep = F.col("file_id").isin(file_ids)
+        keep = F.lit(False) if lowest is None else F.col("file_id").between(lowest, highest)
         return CacheTables(self.drop_files.where(keep), self.pivot_defs.where(keep),
                            self.cache_fields.where(keep), self.cache_items.where(keep),
                            self.cache_cells.where(keep))

@@ -37,8 +37,6 @@ EXTRACT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Largest inflated size accepted for one part of a workbook.
-MAX_PART_BYTES = 1 << 31
 # Rows handed back to Spark at a time, so a large cache streams through in bounded batches.
 ROWS_PER_BATCH = 50_000
 
@@ -60,7 +58,7 @@ def list_drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def make_extractor(max_part_bytes: int = MAX_PART_BYTES, rows_per_batch: int = ROWS_PER_BATCH):
+def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
     """The ``mapInPandas`` function parsing workbooks into the tagged relation.
 
     It is built per call so that it ships to the executors by value and needs nothing there
@@ -71,6 +69,7 @@ def make_extractor(max_part_bytes: int = MAX_PART_BYTES, rows_per_batch: int = R
     def extract_batches(batches):
         """Parse each workbook of each Arrow batch into rows of the tagged relation."""
         import io
+        import itertools
         import posixpath
         import xml.etree.ElementTree as ET
         import zipfile
@@ -81,14 +80,15 @@ def make_extractor(max_part_bytes: int = MAX_PART_BYTES, rows_per_batch: int = R
         rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
         pkg = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+        def open_part(zf, name):
+            with zf.open(name) as start:
+                if b"<!DOCTYPE" in start.read(4096):
+                    raise ValueError(f"part {name} declares a DTD")
+            return zf.open(name)
+
         def read_part(zf, name):
-            info = zf.getinfo(name)
-            if info.file_size > max_part_bytes:
-                raise ValueError(f"part {name} inflates beyond the accepted size")
-            data = zf.read(name)
-            if b"<!DOCTYPE" in data[:4096]:
-                raise ValueError(f"part {name} declares a DTD")
-            return data
+            with open_part(zf, name) as part:
+                return part.read()
 
         def rels_of(zf, part):
             folder, base = posixpath.split(part)
@@ -127,29 +127,41 @@ def make_extractor(max_part_bytes: int = MAX_PART_BYTES, rows_per_batch: int = R
                     yield row("pivot", file_id, sheet=sheet.get("name"), pivot_name=pivot.get("name"),
                               cache_id=int(pivot.get("cacheId")))
             for cache_id, definition_part in cache_parts.items():
-                definition = ET.fromstring(read_part(zf, definition_part))
                 database_positions = []
-                for pos, field in enumerate(definition.iter(main + "cacheField")):
-                    shared = field.find(main + "sharedItems")
-                    items = list(shared) if shared is not None else []
-                    database = field.get("databaseField", "1") not in ("0", "false")
-                    if database:
-                        database_positions.append(pos)
-                    yield row("field", file_id, cache_id=cache_id, field_pos=pos,
-                              field_name=field.get("name"), database_field=database,
-                              shared_count=len(items))
-                    for idx, item in enumerate(items):
-                        tag = item.tag.replace(main, "")
-                        yield row("item", file_id, cache_id=cache_id, field_pos=pos, item_idx=idx,
-                                  tag=tag, value=None if tag == "m" else item.get("v"))
+                pos = items = 0
+                with open_part(zf, definition_part) as stream:
+                    parents = []
+                    for event, element in ET.iterparse(stream, events=("start", "end")):
+                        if event == "start":
+                            parents.append(element.tag)
+                            continue
+                        parents.pop()
+                        if parents[-1:] == [main + "sharedItems"]:
+                            tag = element.tag.replace(main, "")
+                            yield row("item", file_id, cache_id=cache_id, field_pos=pos, item_idx=items,
+                                      tag=tag, value=None if tag == "m" else element.get("v"))
+                            items += 1
+                            element.clear()
+                        elif element.tag == main + "cacheField":
+                            database = element.get("databaseField", "1") not in ("0", "false")
+                            if database:
+                                database_positions.append(pos)
+                            yield row("field", file_id, cache_id=cache_id, field_pos=pos,
+                                      field_name=element.get("name"), database_field=database,
+                                      shared_count=items)
+                            pos, items = pos + 1, 0
+                            element.clear()
                 records_part = next((p for k, p in rels_of(zf, definition_part).values()
                                      if k == "pivotCacheRecords"), None)
                 if records_part is None:
                     continue
                 record_no = 0
-                with zf.open(records_part) as stream:
-                    for event, element in ET.iterparse(stream, events=("end",)):
-                        if element.tag != main + "r":
+                with open_part(zf, records_part) as stream:
+                    records = None
+                    for event, element in ET.iterparse(stream, events=("start", "end")):
+                        if records is None:
+                            records = element
+                        if event == "start" or element.tag != main + "r":
                             continue
                         for k, cell in enumerate(element):
                             tag = cell.tag.replace(main, "")
@@ -158,32 +170,29 @@ def make_extractor(max_part_bytes: int = MAX_PART_BYTES, rows_per_batch: int = R
                                       field_pos=pos, tag=tag,
                                       value=None if tag == "m" else cell.get("v"))
                         record_no += 1
-                        element.clear()
+                        records.clear()
 
-        buffer = []
-        for batch in batches:
+        def rows_of(batch):
             for file_id, content in zip(batch["file_id"], batch["content"]):
                 try:
-                    rows = list(workbook_rows(int(file_id), bytes(content)))
+                    yield from workbook_rows(int(file_id), bytes(content))
                 except Exception as failure:
-                    rows = [row("error", int(file_id), value=f"{type(failure).__name__}: {failure}")]
-                buffer.extend(rows)
-                while len(buffer) >= rows_per_batch:
-                    yield pd.DataFrame(buffer[:rows_per_batch], columns=columns)
-                    buffer = buffer[rows_per_batch:]
-        if buffer:
-            yield pd.DataFrame(buffer, columns=columns)
-
+                    yield row("error", int(file_id), value=f"{type(failure).__name__}: {failure}")
 
+        for batch in batches:
+            rows = rows_of(batch)
+            while part := list(itertools.islice(rows, rows_per_batch)):
+                yield pd.DataFrame(part, columns=columns)
 
     return extract_batches
 
+
 def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> CacheTables:
     """List ``folder``, extract the pivot caches of its zip-signed files, and return the tables.
 
     The extraction is written once to ``staging`` (partitioned by kind) and read back, so each
-    workbook is parsed once however many tables are read. A file that cannot be parsed gives an
-    ``error`` row and no pivot rows, which the load reports as unreadable.
+    workbook is parsed once however many tables are read. A file that cannot be parsed to its end gives
+    an ``error`` row; the rows found before it are left out, and the load reports the file as unreadable.
     """
     listing = list_drop_folder_files(spark, folder)
     workbooks = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(
@@ -192,6 +201,7 @@ def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> Cach
     extracted = workbooks.mapInPandas(make_extractor(), EXTRACT_SCHEMA)
     extracted.write.mode("overwrite").partitionBy("kind").parquet(staging)
     rows = spark.read.schema(EXTRACT_SCHEMA).parquet(staging)
+    rows = rows.join(extraction_errors(spark, staging), "file_id", "left_anti")
 
     def kind(name: str, *cols: str) -> DataFrame:
         return rows.where(F.col("kind") == name).select(*cols)

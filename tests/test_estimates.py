@@ -75,3 +75,16 @@ def test_command_line_finds_jobs():
     assert find_job("monthly_facts") is wide_reports.monthly_facts
     assert find_job("read_table") is None and find_job("no_such_job") is None
     assert "load_workbooks" in job_names() and "stream_drop_folder" in job_names()
+
+
+def test_forecast_covers_the_same_months_and_gaps_keep_a_flat_series_flat(spark):
+    """Made-up flat series: one with gaps, one that ended long ago."""
+    rows = [(dt.date(y, m, 1), "ACRE", "GLP", "m3", 100.0) for y in (2018, 2019, 2020) for m in range(1, 13)
+            if y != 2019 or m == 5]
+    rows += [(dt.date(2001, 1, 1), "PARÁ", "GLP", "m3", 5.0), (dt.date(2019, 7, 1), "BAHIA", "GLP", "m3", 40.0)]
+    facts = spark.createDataFrame(rows, "year_month date, uf string, product string, unit string, volume double")
+    found = volume_forecast(facts).collect()
+    expected = {dt.date(2021, m, 1) for m in range(1, 13)}
+    assert {r.uf for r in found} == {"ACRE", "BAHIA"}
+    assert all({r.year_month for r in found if r.uf == uf} == expected for uf in ("ACRE", "BAHIA"))
+    assert all(r.forecast_volume == 100.0 for r in found if r.uf == "ACRE")

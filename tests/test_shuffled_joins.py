@@ -45,3 +45,20 @@ def test_shuffled_joins_give_the_same_rows(shuffled, capsys, name):
     names, expected = rows_of_duck(duck(folder), sql_text(name))
     assert df.columns == names
     assert_same_rows(rows_of_spark(df), expected, name)
+
+
+def test_ledger_keeps_every_version(shuffled):
+    """Made-up versions, enough for several partitions, numbered after a shuffled join."""
+    from pyspark.sql import functions as F
+
+    from sheetfold.functions.ids import with_dense_id
+
+    shuffled.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        versions = shuffled.range(100_000).select(F.col("id").alias("file_id"), F.lit("x" * 50).alias("path"))
+        rows = versions.join(versions.select("file_id", F.lit("loaded").alias("status")), "file_id")
+        numbered = with_dense_id(rows, 7, "load_id")
+        assert numbered.agg(F.count("load_id"), F.count_distinct("load_id"), F.min("load_id"),
+                            F.max("load_id")).first() == (100_000, 100_000, 7, 100_006)
+    finally:
+        shuffled.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

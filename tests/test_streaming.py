@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sheetfold.operators import loads
-from sheetfold.plans import sql_text
+from sheetfold.plans import sql_text, streams
 from sheetfold.plans.load_job import read_rejects, read_status
 from sheetfold.plans.streams import StreamRun
 from sheetfold.session import new_work_dir
+from sheetfold.sinks.tables import ParquetTarget
 from sheetfold.sources.tables import read_table
 from sheetfold.streaming.drop_stream import national_totals
 from tests.conftest import data_root, duck
@@ -20,6 +22,15 @@ FACT_KEY = ["dataset", "file_id", "record_no", "month"]
 FACT_VALUES = FACT_KEY + ["year_month", "uf", "product", "unit", "volume"]
 
 
+class FailingTarget(ParquetTarget):
+    """A target that fails when the third batch comes to write its rejects."""
+
+    def append(self, df, table, load_key):
+        if table.endswith("_errors") and load_key == "batch-000000000002":
+            raise RuntimeError("made-up failure")
+        super().append(df, table, load_key)
+
+
 def folder() -> str:
     return os.path.join(data_root(), "sf0.01")
 
@@ -67,12 +78,10 @@ def test_two_runs_over_halves_equal_one_run(spark):
 def test_restart_after_stop_between_facts_and_rejects(spark):
     work = new_work_dir(spark, "test-resume")
     write_arrivals(spark, f"{work}/arrivals")
+    failing = StreamRun(spark, folder(), "test", f"{work}/arrivals", work, FailingTarget(f"{work}/tables"))
+    with pytest.raises(Exception, match="made-up failure"):
+        failing.run(available_now=True, max_files_per_trigger=1)
     run = StreamRun(spark, folder(), "test", listing_path=f"{work}/arrivals", work_dir=work)
-    try:
-        run.run(available_now=True, max_files_per_trigger=1, stop_after_facts_in_batch=2)
-        raise AssertionError("the load should have stopped")
-    except Exception as stopped:
-        assert "stopped after its fact tables were written" in str(stopped)
     run.run(available_now=True, max_files_per_trigger=1)
     facts = run.facts()
     assert facts.count() == facts.select(*FACT_KEY).distinct().count()
@@ -97,3 +106,19 @@ def test_running_totals_survive_restart(spark):
         "dataset", "year_month", "product", "unit").agg(
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("facts"))
     assert_same_rows(rows_of_spark(totals), rows_of_spark(expected), "totals")
+
+
+def test_second_run_on_a_work_folder_loads_nothing(spark):
+    work = new_work_dir(spark, "test-again")
+    assert streams.ingest_available_now(spark, folder(), work_dir=work).count() > 0
+    assert streams.ingest_available_now(spark, folder(), work_dir=work).count() == 0
+
+
+def test_every_consumed_arrival_is_archived(spark):
+    work = new_work_dir(spark, "test-archive")
+    write_arrivals(spark, f"{work}/arrivals")
+    versions = read_table(spark, folder(), "drop_files").count()
+    moved = streams.archive_consumed(spark, f"{work}/arrivals", folder(), f"{work}/archive", work)
+    assert moved.count() == moved.select("file_id").distinct().count() == versions
+    left = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{work}/arrivals")
+    assert left.count() == 0

@@ -80,3 +80,23 @@ def test_reject_detail_is_opt_in(spark):
     assert rows and all(r.path and r.path.startswith("/data/drop/") for r in rows)
     assert {r.reason for r in rows} <= {"missing_total", "rounding", "mismatch"}
     assert all((r.reason == "missing_total") == (r.total is None or r.total != r.total) for r in rows)
+
+
+def test_newest_release_merges_into_stored_figures(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from sheetfold.plans.load_job import parquet_target
+    from tests.conftest import data_root
+
+    folder, target = os.path.join(data_root(), "sf0.01"), parquet_target(spark, "test-release")
+    fresh = workbooks.latest_release_facts(spark, folder).collect()
+    # A made-up older key that no workbook reports, and an outdated figure for one that they do.
+    old = spark.createDataFrame([tuple(fresh[0][:5]) + (-1.0, 0), ("diesel", "NOWHERE", "x", "m3", None, 9.0, 0)],
+                                "dataset string, uf string, product string, unit string, year_month date, volume double, file_id bigint")
+    target.append(old.withColumn("modification_time", F.lit("2000-01-01").cast("timestamp")), workbooks.RELEASE_TABLE, "merge-000000000001")
+    first = workbooks.latest_release_facts(spark, folder, target).collect()
+    again = workbooks.latest_release_facts(spark, folder, target).collect()
+    assert len(first) == len(fresh) + 1 and set(map(tuple, fresh)) < set(map(tuple, first))
+    assert set(map(tuple, again)) == set(map(tuple, first))
