@@ -24,10 +24,12 @@ FEATURES = 1 << 18
 _MARKS = b"!?.,;:\"'()[]"
 
 
-def _text_features(text: str | None) -> np.ndarray:
-    """Distinct features of a text: its words without case and end marks, and what their form tells.
+def _text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Features of a text and their values.
 
-    The form features count how many words in ten are capitals, carry symbols or repeat.
+    Its distinct words, without case and end marks, share a weight that keeps long texts comparable.
+    Features of its form, each of full weight, tell how many words in ten are capitals, carry symbols
+    or are new, and how long the text is.
     """
     from zlib import crc32
 
@@ -39,35 +41,35 @@ def _text_features(text: str | None) -> np.ndarray:
     odd = sum(not w.isalnum() and w.isascii() for w in plain)
     form = (b"\0capitals %d" % (10 * upper // n), b"\0symbols %d" % (10 * odd // max(1, len(plain))),
             b"\0distinct %d" % (10 * len(distinct) // n), b"\0length %d" % len(words).bit_length())
-    return np.unique(np.fromiter((crc32(w.lower()) % FEATURES for w in (*plain, *form)),
-                                 dtype=np.int64))
+    found = np.fromiter((crc32(w.lower()) % FEATURES for w in (*sorted(plain), *form)), dtype=np.int64)
+    values = np.full(len(found), 1 / np.sqrt(max(1, len(plain))))
+    values[-len(form):] = 1.0
+    return found, values
 
 
 class WordEvidence:
     """Logistic regression over hashed text features, fitted by gradient steps on a sample."""
 
-    def __init__(self, texts: list[str | None], good: np.ndarray, steps: int = 40, ridge: float = 1e-3):
+    def __init__(self, texts: list[str | None], good: np.ndarray, steps: int = 150, ridge: float = 1e-3):
         rows = [_text_features(t) for t in texts]
         self.weights, self.offset = np.zeros(FEATURES), 0.0
         if not 0 < good.sum() < len(good):
             return
-        lengths = np.array([len(r) for r in rows])
-        columns, of_row = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
-        scale = 1 / np.sqrt(np.maximum(lengths, 1))
+        columns, values = (np.concatenate(part) for part in zip(*rows))
+        of_row = np.repeat(np.arange(len(rows)), [len(found) for found, _ in rows])
         balance = np.where(good > 0, 0.5 / good.mean(), 0.5 / (1 - good.mean()))
         speed = np.full(FEATURES, 1e-8)
         for _ in range(steps):
-            log_odds = np.bincount(of_row, self.weights[columns], len(rows)) * scale + self.offset
+            log_odds = np.bincount(of_row, self.weights[columns] * values, len(rows)) + self.offset
             slope = (good - sigmoid(log_odds)) * balance
-            step = np.bincount(columns, (slope * scale)[of_row], FEATURES) / len(rows)
-            step -= ridge * self.weights
+            step = np.bincount(columns, slope[of_row] * values, FEATURES) / len(rows) - ridge * self.weights
             speed += step * step
             self.weights += 0.5 * step / np.sqrt(speed)
             self.offset += slope.mean()
 
     def log_odds(self, text: str | None) -> float:
-        found = _text_features(text)
-        return float(self.weights[found].sum() / np.sqrt(len(found)) + self.offset)
+        found, values = _text_features(text)
+        return float((self.weights[found] * values).sum() + self.offset)
 
 
 def _log_odds(share: Column) -> Column:
