@@ -213,3 +213,38 @@ def ledger_entries(decoded: DecodedCaches, ledger: DataFrame, load_epoch: int,
     next_id: Column = ledger.select(F.coalesce(F.max("load_id"), F.lit(0)) + 1).scalar()
     return with_dense_id(rows, next_id, "load_id").select(
         "load_id", "path", "modification_time", "length", "loaded_at", "outcome")
+
+
+def reject_trend_by_arrival_month(decoded: DecodedCaches) -> DataFrame:
+    """Per arrival month and dataset: records, rejects by reason and the share rejected."""
+    checked = wide.check_records(loaded_dataset_records(decoded), carry=RECORD)
+    arrived = decoded.tables.drop_files.select(
+        "file_id", F.trunc("modification_time", "month").alias("arrival_month"))
+    rejected = F.col("validy") == 0
+    missing = F.col("total").isNull() | F.isnan("total")
+    close = F.abs(F.col("total") - F.col("month_sum")) <= wide.ROUNDING_LIMIT
+    reason = F.when(missing, "missing_total").when(close, "rounding").otherwise("mismatch")
+    # Counted per file first, so that only one row per file and dataset meets the listing.
+    per_file = checked.groupBy("file_id", "dataset").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(rejected).alias("rejected"), *[
+            F.count_if(rejected & (reason == name)).alias(name)
+            for name in ("missing_total", "rounding", "mismatch")])
+    counts = ("records", "rejected", "missing_total", "rounding", "mismatch")
+    return per_file.join(arrived, "file_id").groupBy("arrival_month", "dataset").agg(
+        *[F.sum(c).alias(c) for c in counts]).withColumn("reject_rate", F.col("rejected") / F.col("records"))
+
+
+# Product text of diesel in the derivatives dataset, compared exactly.
+ANY_DIESEL = "ÓLEO DIESEL"
+
+
+def reconcile_diesel_datasets(facts: DataFrame) -> DataFrame:
+    """Diesel volume per workbook, state and month in either dataset, and whether the two agree."""
+    side = F.when(F.col("dataset") == "diesel", "diesel").when(F.col("product") == ANY_DIESEL, "derivatives")
+    both = facts.where(F.col("year_month").isNotNull() & side.isNotNull()).groupBy(
+        "file_id", "uf", "year_month").agg(
+        *[F.sum(F.when(side == name, F.col("volume"))).alias(f"{name}_volume")
+          for name in ("derivatives", "diesel")])
+    gap = F.abs(F.col("derivatives_volume") - F.col("diesel_volume"))
+    near = gap <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs(F.col("derivatives_volume")))
+    return both.withColumn("agrees", F.coalesce(near, F.lit(False)))

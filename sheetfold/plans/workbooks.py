@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 
 from sheetfold.datasets import DATASETS, DERIVATIVES, dataset_by_pivot
 from sheetfold.functions.ids import load_time_seconds
-from sheetfold.operators import decode, files, loads, pivots
-from sheetfold.plans.load_job import FACT_TABLE_SCHEMA, load_tables, parquet_target, read_ledger
+from sheetfold.operators import decode, files, loads, pivots, wide
+from sheetfold.plans.load_job import (
+    FACT_TABLE_SCHEMA,
+    load_tables,
+    parquet_target,
+    read_facts,
+    read_ledger,
+    read_rejects,
+)
 from sheetfold.session import new_work_dir
 from sheetfold.sinks.tables import TableTarget, read_newest
 from sheetfold.sources.tables import CacheTables, read_table
@@ -266,3 +273,40 @@ def load_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many file versions arrived per day, by the status a load gives them."""
     decoded = _decoded(spark, data_dir)
     return files.load_status_by_day(decoded.tables.drop_files, decoded.status)
+
+
+def reject_trend_by_arrival_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many decoded records were rejected per arrival month and dataset, and why."""
+    return loads.reject_trend_by_arrival_month(_records(spark, data_dir))
+
+
+def reconcile_diesel_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diesel in the derivatives dataset against all diesel types, per workbook, state and month."""
+    return loads.reconcile_diesel_datasets(loads.unstamped_facts(_records(spark, data_dir)))
+
+
+# Facts and rejects per dataset and product, with their volumes.
+VOLUME_AND_REJECTS = """
+SELECT dataset, product, sum(fact) AS facts, coalesce(sum(volume), 0D) AS volume,
+       sum(1 - fact) AS rejects, coalesce(sum(total), 0D) AS rejected_total
+FROM (SELECT 'derivatives' AS dataset, product, 1L AS fact, volume, NULL AS total FROM report_combustiveis_derivados
+      UNION ALL SELECT 'diesel', product, 1L, volume, NULL FROM report_oleo_diesel
+      UNION ALL SELECT 'derivatives', product, 0L, NULL, nanvl(total, NULL) FROM report_combustiveis_derivados_errors
+      UNION ALL SELECT 'diesel', product, 0L, NULL, nanvl(total, NULL) FROM report_oleo_diesel_errors)
+GROUP BY dataset, product"""
+
+
+def sql_over_loaded_tables(spark: SparkSession, data_dir: str, statement: str = VOLUME_AND_REJECTS,
+                           target: TableTarget | None = None) -> DataFrame:
+    """Load the workbooks and run an SQL SELECT over the two fact tables and their ``_errors`` tables.
+
+    The tables are temporary views of the session under the names that the load gives them.
+    """
+    target = target or parquet_target(spark, "sql-tables")
+    load_tables(spark, _tables(spark, data_dir), target)
+    for rows, columns, table_of in (
+            (read_facts(spark, target), wide.FACT_COLUMNS, lambda d: d.fact_table),
+            (read_rejects(spark, target), wide.REJECT_COLUMNS, lambda d: d.reject_table)):
+        for spec in DATASETS:
+            rows.where(F.col("dataset") == spec.name).select(*columns).createOrReplaceTempView(table_of(spec))
+    return spark.sql(statement)

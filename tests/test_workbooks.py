@@ -100,3 +100,19 @@ def test_newest_release_merges_into_stored_figures(spark):
     again = workbooks.latest_release_facts(spark, folder, target).collect()
     assert len(first) == len(fresh) + 1 and set(map(tuple, fresh)) < set(map(tuple, first))
     assert set(map(tuple, again)) == set(map(tuple, first))
+
+
+def test_reports_over_one_load_agree(spark, data_dir):
+    """The reject trend, the SQL report and the batch load count the same facts and rejects."""
+    facts, rejects = workbooks.load_workbooks(spark, data_dir), workbooks.load_workbooks_rejects(spark, data_dir)
+    trend = workbooks.reject_trend_by_arrival_month(spark, data_dir).collect()
+    assert sum(r.rejected for r in trend) == rejects.count()
+    assert 12 * sum(r.records - r.rejected for r in trend) == facts.count()
+    assert all(r.rejected == r.missing_total + r.rounding + r.mismatch for r in trend)
+    products = workbooks.sql_over_loaded_tables(spark, data_dir).collect()
+    assert sum(r.facts for r in products) == facts.count() and sum(r.rejects for r in products) == rejects.count()
+    diesel = workbooks.reconcile_diesel_datasets(spark, data_dir)
+    dated = facts.where("year_month IS NOT NULL AND dataset = 'diesel'").agg(F.sum("volume")).first()[0]
+    assert diesel.agg(F.sum("diesel_volume")).first()[0] == pytest.approx(dated)
+    one = workbooks.sql_over_loaded_tables(spark, data_dir, "SELECT count(*) AS n FROM report_oleo_diesel")
+    assert one.first().n == facts.where("dataset = 'diesel'").count()
