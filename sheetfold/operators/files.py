@@ -117,3 +117,29 @@ def load_status_by_day(drop_files: DataFrame, status: DataFrame) -> DataFrame:
         F.sum("length").alias("bytes"),
         F.count_distinct("reason").alias("reasons"),
     )
+
+
+def trace_deliveries(drop_files: DataFrame, announcements: DataFrame, ledger: DataFrame,
+                     drop_folder: str = DEFAULT_DROP_FOLDER) -> DataFrame:
+    """How far each workbook version came: ``loaded``, ``failed``, ``announced`` or ``stranded``.
+
+    An announcement belongs to the newest version of its stem that had arrived by then. Both are put in
+    one order of time per stem, so that no announcement is paired with every version of its stem.
+    """
+    versions = workbook_files(drop_files, drop_folder)
+    arrivals = versions.select("stem", F.col("modification_time").alias("at"), "file_id", F.lit(False).alias("announced"))
+    calls = announcements.select("stem", F.col("announced_at").alias("at")).distinct().select(
+        "stem", "at", F.lit(None).cast("bigint").alias("file_id"), F.lit(True).alias("announced"))
+    so_far = Window.partitionBy("stem").orderBy("at", F.col("file_id").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    announced = arrivals.unionByName(calls).select(
+        "at", "announced", F.last("file_id", ignorenulls=True).over(so_far).alias("file_id")).where(
+        "announced AND file_id IS NOT NULL").groupBy("file_id").agg(F.min("at").alias("first_announced_at"))
+    loads = ledger.groupBy("path", "modification_time", "length").agg(
+        F.min(F.when(F.col("outcome") == "loaded", F.col("loaded_at"))).alias("loaded_at"),
+        F.lit(True).alias("tried"))
+    progress = (F.when(F.col("loaded_at").isNotNull(), "loaded").when(F.col("tried"), "failed")
+                .when(F.col("first_announced_at").isNotNull(), "announced").otherwise("stranded"))
+    return versions.join(announced, "file_id", "left").join(
+        loads, ["path", "modification_time", "length"], "left").select(
+        "file_id", "path", "modification_time", "first_announced_at", "loaded_at", progress.alias("progress"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import load_time_column, with_dense_id
 from sheetfold.functions.months import MONTH_LABELS, calendar_sum, fill_zero
+from sheetfold.functions.text import canonical_name
 from sheetfold.operators import wide
 from sheetfold.operators.decode import DecodedCaches, loaded_dataset_records
 from sheetfold.operators.files import DEFAULT_DROP_FOLDER, versions_to_load
@@ -248,3 +249,29 @@ def reconcile_diesel_datasets(facts: DataFrame) -> DataFrame:
     gap = F.abs(F.col("derivatives_volume") - F.col("diesel_volume"))
     near = gap <= F.lit(1e-6) * F.greatest(F.lit(1.0), F.abs(F.col("derivatives_volume")))
     return both.withColumn("agrees", F.coalesce(near, F.lit(False)))
+
+
+def fact_history(facts: DataFrame, drop_files: DataFrame) -> DataFrame:
+    """Every figure a workbook version reported for a key, with the time from and until which it held.
+
+    Of versions that arrived at the same moment the one with the largest ``file_id`` counts.
+    """
+    arrivals = drop_files.select("file_id", F.col("modification_time").alias("valid_from"))
+    figures = facts.where(F.col("year_month").isNotNull()).groupBy(*RELEASE_KEY, "file_id").agg(
+        F.sum("volume").alias("volume")).join(arrivals, "file_id")
+    figures = figures.groupBy(*RELEASE_KEY, "valid_from").agg(F.max(F.struct("file_id", "volume")).alias("figure"))
+    later = F.lead("valid_from").over(Window.partitionBy(*RELEASE_KEY).orderBy("valid_from"))
+    return figures.select(*RELEASE_KEY, "figure.file_id", "figure.volume", "valid_from", later.alias("valid_to"))
+
+
+def with_official_state(facts: DataFrame, official_states: DataFrame) -> DataFrame:
+    """Add ``state_id, state, region`` of the official state that ``uf`` is a spelling of, or nulls.
+
+    Names are compared without case, accents and padding; of official names that are then equal the one
+    with the least ``state_id`` counts.
+    """
+    states = official_states.withColumn("canonical", canonical_name(F.col("name"))).groupBy("canonical").agg(
+        F.min(F.struct("state_id", F.col("name").alias("state"), "region")).alias("official"))
+    spellings = facts.select("uf").where(F.col("uf").isNotNull()).distinct().withColumn(
+        "canonical", canonical_name(F.col("uf"))).join(states, "canonical").select("uf", "official.*")
+    return facts.join(spellings, "uf", "left")

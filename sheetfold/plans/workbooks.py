@@ -9,6 +9,7 @@ what they wrote; the other jobs are lazy plans.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -285,6 +286,39 @@ def reconcile_diesel_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reconcile_diesel_datasets(loads.unstamped_facts(_records(spark, data_dir)))
 
 
+def trace_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each workbook version from arrival through announcement to load, to find those left behind."""
+    return files.trace_deliveries(*[
+        read_table(spark, data_dir, name) for name in ("drop_files", "announcements", "load_ledger")])
+
+
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every monthly figure, with the time in which it was the newest."""
+    decoded = _records(spark, data_dir)
+    return loads.fact_history(loads.unstamped_facts(decoded), decoded.tables.drop_files)
+
+
+STATE_FACT_TABLE, QUARANTINE_TABLE = "official_state_facts", "unknown_state_facts"
+STATE_FACT_SCHEMA = ("dataset string, file_id bigint, record_no bigint, month int, year_month date, state_id bigint, "
+                     "state string, region string, uf string, product string, unit string, volume double")
+
+
+def load_official_state_facts(spark: SparkSession, data_dir: str, target: TableTarget | None = None) -> DataFrame:
+    """Write facts under their official state and region, and those of unknown states to a quarantine table.
+
+    Returns the facts written under a state by this load.
+    """
+    target = target or parquet_target(spark, "official-states")
+    facts = loads.unstamped_facts(_records(spark, data_dir))
+    named = loads.with_official_state(facts, read_table(spark, data_dir, "official_states"))
+    load_key = uuid.uuid4().hex[:16]
+    columns = [column.split()[0] for column in STATE_FACT_SCHEMA.split(", ")]
+    target.append(named.where(F.col("state_id").isNotNull()).select(*columns), STATE_FACT_TABLE, load_key)
+    target.append(named.where(F.col("state_id").isNull()).select(*facts.columns), QUARANTINE_TABLE, load_key)
+    return target.read(spark, STATE_FACT_TABLE, STATE_FACT_SCHEMA).where(
+        F.col("load_key") == load_key).select(*columns)
+
+
 # Facts and rejects per dataset and product, with their volumes.
 VOLUME_AND_REJECTS = """
 SELECT dataset, product, sum(fact) AS facts, coalesce(sum(volume), 0D) AS volume,

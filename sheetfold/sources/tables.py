@@ -85,6 +85,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("outcome", T.StringType()),
     ]),
+    "official_states": T.StructType([
+        T.StructField("state_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("region", T.StringType()),
+    ]),
 }
 
 
