@@ -28,7 +28,7 @@ from sheetfold.plans.load_job import (
 from sheetfold.session import new_work_dir
 from sheetfold.sinks.tables import TableTarget, read_newest
 from sheetfold.sources.tables import CacheTables, read_table
-from sheetfold.sources.workbooks import extract_pivot_caches
+from sheetfold.sources.workbooks import extract_pivot_caches, extract_stored_workbooks
 
 
 def _tables(spark: SparkSession, data_dir: str) -> CacheTables:
@@ -270,6 +270,13 @@ def load_folder(spark: SparkSession, folder: str, target: TableTarget) -> DataFr
     return result.facts.select(*loads.LOADED_FACT_COLUMNS)
 
 
+def load_workbook_files(spark: SparkSession, data_dir: str, target: TableTarget | None = None) -> DataFrame:
+    """Load raw workbook files, kept as bytes in a table, into ``target`` and return the facts written."""
+    tables = extract_stored_workbooks(read_table(spark, data_dir, "workbook_files"), new_work_dir(spark, "extract"))
+    result = load_tables(spark, tables, target or parquet_target(spark, "workbook-files"))
+    return result.facts.select(*loads.LOADED_FACT_COLUMNS)
+
+
 def load_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many file versions arrived per day, by the status a load gives them."""
     decoded = _decoded(spark, data_dir)

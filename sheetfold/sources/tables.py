@@ -85,6 +85,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("outcome", T.StringType()),
     ]),
+    "workbook_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     "official_states": T.StructType([
         T.StructField("state_id", T.LongType()),
         T.StructField("name", T.StringType()),

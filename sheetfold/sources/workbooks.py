@@ -188,16 +188,29 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
 
 
 def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> CacheTables:
-    """List ``folder``, extract the pivot caches of its zip-signed files, and return the tables.
+    """List ``folder`` and extract the pivot caches of its zip-signed files, as ``extract_contents`` does."""
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder).select(
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"), "content")
+    return extract_contents(list_drop_folder_files(spark, folder), contents, staging)
+
+
+def extract_stored_workbooks(files: DataFrame, staging: str) -> CacheTables:
+    """Extract the pivot caches of files kept in a table ``file_id, path, modification_time, content``."""
+    listing = files.select(
+        "file_id", "path", F.length("content").cast("long").alias("length"), "modification_time",
+        F.substring("content", 1, 8).alias("magic"))
+    return extract_contents(listing, files.select("file_id", "content"), staging)
+
+
+def extract_contents(listing: DataFrame, contents: DataFrame, staging: str) -> CacheTables:
+    """Extract the pivot caches of the zip-signed files in ``contents(file_id, content)``.
 
     The extraction is written once to ``staging`` (partitioned by kind) and read back, so each
     workbook is parsed once however many tables are read. A file that cannot be parsed to its end gives
     an ``error`` row; the rows found before it are left out, and the load reports the file as unreadable.
     """
-    listing = list_drop_folder_files(spark, folder)
-    workbooks = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(
-        folder).where(F.hex(F.substring("content", 1, 4)) == "504B0304").select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"), "content")
+    spark = listing.sparkSession
+    workbooks = contents.where(F.hex(F.substring("content", 1, 4)) == "504B0304")
     extracted = workbooks.mapInPandas(make_extractor(), EXTRACT_SCHEMA)
     extracted.write.mode("overwrite").partitionBy("kind").parquet(staging)
     rows = spark.read.schema(EXTRACT_SCHEMA).parquet(staging)

@@ -70,3 +70,17 @@ def test_spellings_share_their_official_state(spark):
     states = spark.createDataFrame([(7, "CEARÁ", "N"), (3, "Ceara", "NE")], SCHEMAS["official_states"])
     found = {r["uf"]: r["state_id"] for r in loads.with_official_state(facts, states).collect()}
     assert found == {"Ceará ": 3, "CEARA": 3, "Nowhere": None, None: None}
+
+
+def test_files_in_a_table_load_like_files_in_a_folder(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    for stored in read_table(spark, data_dir, "workbook_files").collect():
+        extension = stored["path"].rsplit(".", 1)[1]
+        (folder / f"{stored['file_id']}.{extension}").write_bytes(stored["content"])
+    values = ["dataset", "record_no", "month", "year_month", "uf", "product", "unit", "volume"]
+    from_table = workbooks.load_workbook_files(spark, data_dir).select(*values)
+    from_folder = workbooks.load_folder(spark, str(folder), ParquetTarget(str(tmp_path / "tables"))).select(*values)
+    assert from_table.count() > 0
+    assert sorted(map(repr, from_table.collect())) == sorted(map(repr, from_folder.collect()))
