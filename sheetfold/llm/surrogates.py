@@ -3,7 +3,7 @@
 Entities are found by patterns. Each distinct entity gets one surrogate, drawn with a secret key, so
 that all its mentions stay recognisably the same person or device. A surrogate copies the form of what
 it replaces: digits stay digits, letters keep their case and script, and separators stay where they
-are; names keep their title and get a given name of its gender. No two entities share a surrogate and
+are; names keep their title and get a given name of its gender, and surnames grow as they run out. No two entities share a surrogate and
 none gets the value of another real entity: candidates that collide are drawn again.
 """
 
@@ -93,7 +93,10 @@ def _draw(kind: Column, identity: Column, key: str, attempt: Column) -> Column:
     for script, syllables in SYLLABLES.items():
         given = F.when(female, _pick(GIVEN_NAMES["female", script], _number(stream, 1, 10))).otherwise(
             _pick(GIVEN_NAMES["male", script], _number(stream, 1, 10)))
-        surname = F.initcap(F.concat(*[_pick(syllables, _number(stream, i, 16)) for i in range(2, 6)]))
+        # One more syllable per redraw, so that there are always more surnames than entities.
+        more = F.when(attempt > 0, F.array_join(F.transform(
+            F.sequence(F.lit(6), attempt + 5), lambda i: _pick(syllables, _number(stream, i, 16))), "")).otherwise("")
+        surname = F.initcap(F.concat(*[_pick(syllables, _number(stream, i, 16)) for i in range(2, 6)], more))
         whole = F.concat(title, F.when(identity.rlike(r" .+ "), F.concat(given, F.lit(" "))).otherwise(""),
                          surname)
         name = whole if name is None else F.when(cyrillic, whole).otherwise(name)

@@ -49,6 +49,15 @@ def test_surrogates_stay_distinct_when_the_format_is_small(spark):
         assert not real & {r.surrogate for r in drawn}
 
 
+def test_surnames_do_not_run_out(spark):
+    # Four syllables make 65,536 surnames.
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "qwrtypsdfg")
+    names = spark.range(70000).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr X"), letters).alias("identity"))
+    drawn = draw_surrogates(names, "secret")
+    assert drawn.agg(F.count_distinct("surrogate")).first()[0] == 70000
+    assert drawn.where(~F.col("surrogate").rlike("^Mr [A-Z][a-z]+$")).isEmpty()
+
+
 def test_key_decides_the_surrogates(spark):
     docs = documents(spark, [(1, TEXTS[0], "a")])
     one, same, two = (replace_personal_data(docs, k).first().text for k in ("k1", "k1", "k2"))
