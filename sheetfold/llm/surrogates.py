@@ -21,9 +21,15 @@ PATTERNS = {
     "ip": r"(?<![\p{L}\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
           r"(?![\p{L}\d]|\.\d)",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
-    "card": r"(?<![\p{L}\d-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?![\p{L}\d]|-\d)",
+    "card": r"(?<![\p{L}\d-])\d{4}(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>\d{1,7}(?![\p{L}\d]|-\d)"
+            r"|(?<![\p{L}\d-])\d{4}(?<wide>[ -])\d{6}\k<wide>\d{5}(?![\p{L}\d]|-\d)",
     "ssn": r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\p{L}\d]|-\d)",
-    "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
+    # International numbers in their usual groups, then in any; pairs of digits after a zero; other groups.
+    "phone": r"(?<![\p{L}\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]"
+             r"(?:\d{4}|\d{3}(?![ .-]\d))(?![\p{L}\d])"
+             r"|(?<![\p{L}\d+])\+(?:\d{8,15}|\d(?:[ .()/-]{0,3}\d){7,14})(?![\p{L}\d])"
+             r"|(?<![\p{L}\d+-])0\d(?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}(?![\p{L}\d])"
+             r"|(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
     "name": r"(?<![\p{L}\d])(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.? "
             r"\p{Lu}\p{L}{1,30}+(?: \p{Lu}\p{L}{1,30}+)?",
 }

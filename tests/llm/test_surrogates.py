@@ -58,6 +58,16 @@ def test_surnames_do_not_run_out(spark):
     assert drawn.where(~F.col("surrogate").rlike("^Mr [A-Z][a-z]+$")).isEmpty()
 
 
+def test_phone_and_card_numbers_in_other_groups(spark):
+    numbers = ["+442071838750", "+33 1 23 45 67 89", "01 23 45 67 89", "+49 30 12345678", "+49 89 123 456 78",
+               "+44 (0)20 7183 8750", "01.23.45.67.89", "3782 822463 10005", "3782-822463-10005"]
+    rows = replaced(spark, [f"Use {n}, please, by 2014." for n in numbers])
+    for number, row in zip(numbers, rows):
+        assert row.entity_kinds == ["card" if number.startswith("3782") else "phone"]
+        new = re.fullmatch(r"Use (.+), please, by 2014\.", row.text)[1]
+        assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+
+
 def test_key_decides_the_surrogates(spark):
     docs = documents(spark, [(1, TEXTS[0], "a")])
     one, same, two = (replace_personal_data(docs, k).first().text for k in ("k1", "k1", "k2"))
