@@ -11,6 +11,7 @@ from sheetfold.llm import (
     byte_pairs,
     context_model,
     exact_dedup,
+    lexical_search,
     line_dedup,
     near_dedup,
     quality_rules,
@@ -18,7 +19,10 @@ from sheetfold.llm import (
     site_quality,
     source_mix,
     surrogates,
+    target_sampling,
+    token_files,
 )
+from sheetfold.session import new_work_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +33,10 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def _hex(value):
     return F.lower(F.hex(value))
 
@@ -117,3 +125,25 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get("spark.sheetfold.surrogates.key", None) or secrets.token_hex(32)
     return surrogates.replace_personal_data(documents(spark, data_dir), key).select(
         "doc_id", "text", "entity_kinds")
+
+
+# Token id that follows every document in the token files.
+DOCUMENT_END = 2
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files and return where each document lies in them, with a checksum of its ids."""
+    path = f"{new_work_dir(spark, 'token-files')}/ids"
+    token_files.write_token_files(documents(spark, data_dir), path, token_files.read_tokenizer(), DOCUMENT_END)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to judge how much of it the corpus gives away."""
+    return lexical_search.search(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts; others have no rank."""
+    return target_sampling.draw_like_target(documents(spark, data_dir), benchmark(spark, data_dir))
