@@ -2,10 +2,10 @@
 
 A block of ids is cut into lanes of equal length. All lanes advance together, one id each at a time,
 so every step is a handful of numpy calls, and all of them teach one model. The model gives an id the
-sum of three shares: how often the id occurred so far (order 0), whether it followed the last id when
-that one was last seen (order 1), and the same for the last two ids (order 2). How much each order
-counts is learned from how often predictions of that confidence came true. The share is the width of
-the id's interval in the range coder of its lane.
+sum of three shares: how often the id occurred so far (order 0), whether it last followed the id
+before it (order 1), and whether it last followed the two ids before it (order 2). How much each order
+counts is learned from how often its predictions came true. The share is the width of the id's
+interval in the range coder of its lane.
 
 A block starts with an untrained model and holds a checksum of its ids, so it can be read alone and a
 damaged one is noticed.
@@ -23,15 +23,16 @@ BLOCK_IDS = 1_000_000
 LANE_IDS = 250
 # Shares are counted in units: occurrences add up to 2^20 of them, the weights of the orders to 2^10.
 UNIT_BITS, WEIGHT_BITS = 20, 10
-MAX_VOCABULARY = 1 << (UNIT_BITS - 1)
-PAIR_BITS = 18
-SURE = 3
+UNITS = 1 << UNIT_BITS
+MAX_VOCABULARY = UNITS // 2
+# Pairs of ids share 2^16 places for what followed them.
+PAIR_BITS = 16
+# The shares of order 0 and the weights are renewed at steps that are powers of two and at every 64th.
+RENEWAL = 64
 
-# The coder keeps 64 bits per lane and writes the upper 16 as soon as they are settled.
-WORD_BITS = 16
-SETTLED = np.uint64(1 << 48)
-NARROW = np.uint64(1 << 40)
-SHIFT, WORD, TOP = np.uint64(UNIT_BITS + WEIGHT_BITS), np.uint64(WORD_BITS), np.uint64(48)
+# The coder keeps 64 bits per lane and writes the upper half when the range fits the lower one.
+HALF, SHARES = np.uint64(32), np.uint64(UNIT_BITS + WEIGHT_BITS)
+NARROW = np.uint64(1 << 32)
 
 # Number of ids, their checksum and the size of the vocabulary, each as four bytes, little-endian.
 HEADER = struct.Struct("<III")
@@ -43,83 +44,72 @@ class _IdModel:
     def __init__(self, vocabulary: int, lanes: int):
         self.vocabulary = vocabulary
         self.counts = np.zeros(vocabulary, np.int64)
-        self.after_one = np.zeros(vocabulary, np.int64)
-        self.after_two = np.zeros(1 << PAIR_BITS, np.int64)
-        self.hits = np.ones((2 * (SURE + 1) ** 2, 3), np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
+        self.uncounted = [np.zeros(0, np.int32)]
+        self.after_one = np.zeros(vocabulary, np.int32)
+        self.after_two = np.zeros(1 << PAIR_BITS, np.int32)
+        self.seen, self.hits_one, self.hits_two = 3, 1, 1
+        self.last = np.zeros(lanes, np.int32)
+        self.one, self.two = self.last, self.last
+        self.pair = np.zeros(lanes, np.int32)
         self.step = 0
         self._renew()
-        self._predict()
 
     def _renew(self) -> None:
         """Bring the shares of order 0 and the weights of the orders up to date."""
-        units = (1 << UNIT_BITS) - self.vocabulary
-        width = 1 + self.counts * units // max(int(self.counts.sum()), 1)
-        width[np.argmax(width)] += (1 << UNIT_BITS) - width.sum()
-        self.width = width.astype(np.uint64)
-        self.start = (np.cumsum(width) - width).astype(np.uint64)
+        self.counts += np.bincount(np.concatenate(self.uncounted), minlength=self.vocabulary)
+        self.uncounted = []
+        width = 1 + self.counts * (UNITS - self.vocabulary) // max(int(self.counts.sum()), 1)
+        width[np.argmax(width)] += UNITS - width.sum()
+        self.width, self.start = width, np.cumsum(width) - width
         self.id_at = None
-        weights = 1 + self.hits * ((1 << WEIGHT_BITS) - 3) // self.hits.sum(axis=1, keepdims=True)
-        weights[:, 0] += (1 << WEIGHT_BITS) - weights.sum(axis=1)
-        self.weights = weights.T.astype(np.uint64)
-
-    def _predict(self) -> None:
-        self.pair = ((self.before * 0x9E3779B1 ^ self.last * 0x85EBCA6B) >> 7) & ((1 << PAIR_BITS) - 1)
-        one, two = self.after_one[self.last], self.after_two[self.pair]
-        self.one, self.two = one >> 2, two >> 2
-        self.sure_one, self.sure_two = one & SURE, two & SURE
-        self.case = (self.one == self.two) * 16 + self.sure_one * 4 + self.sure_two
-        plain, of_one, of_two = self.weights
-        self.plain = plain[self.case]
-        self.of_one = of_one[self.case] << np.uint64(UNIT_BITS)
-        self.of_two = of_two[self.case] << np.uint64(UNIT_BITS)
+        orders = (1 << WEIGHT_BITS) - 1
+        one, two = (1 + (orders - 2) * hits // self.seen for hits in (self.hits_one, self.hits_two))
+        self.plain, self.of_one, self.of_two = orders + 1 - one - two, one << UNIT_BITS, two << UNIT_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each lane's id in units of the whole range."""
-        start = self.plain * self.start[ids] + self.of_one * (self.one < ids) + self.of_two * (self.two < ids)
-        width = self.plain * self.width[ids] + self.of_one * (self.one == ids) + self.of_two * (self.two == ids)
-        return start, width
+        """Start and width of each lane's id in parts of the whole range."""
+        start = self.start.take(ids)
+        start *= self.plain
+        start += (self.one < ids) * self.of_one
+        start += (self.two < ids) * self.of_two
+        width = self.width.take(ids)
+        width *= self.plain
+        self.hit_one, self.hit_two = self.one == ids, self.two == ids
+        width += self.hit_one * self.of_one
+        width += self.hit_two * self.of_two
+        return start.view(np.uint64), width.view(np.uint64)
 
     def id_of(self, place: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's place: the inverse of ``interval``."""
-        swap = self.one > self.two
-        low, high = np.where(swap, self.two, self.one), np.where(swap, self.one, self.two)
-        of_low, of_high = np.where(swap, self.of_two, self.of_one), np.where(swap, self.of_one, self.of_two)
-        low_start, high_start = self.plain * self.start[low], self.plain * self.start[high]
-        past_low = place >= low_start + self.plain * self.width[low] + of_low
-        is_low = ~past_low & (place >= low_start)
-        place = place - of_low * past_low
-        past_high = past_low & (place >= high_start + self.plain * self.width[high] + of_high)
-        is_high = past_low & ~past_high & (place >= high_start)
-        place = place - of_high * past_high
         if self.id_at is None:
-            self.id_at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.width.astype(np.int64))
-        # Places inside a predicted id's interval may lie beyond the table; their id is known already.
-        found = self.id_at.take((place // self.plain).astype(np.int64), mode="clip")
-        return np.where(is_low, low, np.where(is_high, high, found))
+            self.id_at = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.width)
+        # What a prediction adds comes first in its id's interval, that of order 1 before that of order 2.
+        # Without these parts, order 0 alone names the id.
+        found = place
+        for guess, own, before in ((self.one, self.of_one, (self.two < self.one) * self.of_two),
+                                   (self.two, self.of_two, (self.one <= self.two) * self.of_one)):
+            begin = self.start.take(guess)
+            begin *= self.plain
+            begin += before
+            np.subtract(place, begin, out=begin)
+            found = found - np.clip(begin, 0, own, out=begin)
+        found //= self.plain
+        return self.id_at.take(found, mode="clip")
 
     def learn(self, ids: np.ndarray) -> None:
-        hit_one, hit_two = self.one == ids, self.two == ids
-        outcome = np.where(hit_two, 2, hit_one)
-        self.hits += np.bincount(self.case * 3 + outcome, minlength=self.hits.size).reshape(self.hits.shape)
-        self.counts += np.bincount(ids, minlength=self.vocabulary)
-        # A prediction that fails loses confidence first and is replaced once it has none.
-        for table, at, guess, sure, hit in ((self.after_one, self.last, self.one, self.sure_one, hit_one),
-                                            (self.after_two, self.pair, self.two, self.sure_two, hit_two)):
-            kept = np.where(hit | (sure > 0), guess, ids)
-            table[at] = kept * 4 + np.where(hit, np.minimum(sure + 1, SURE), np.maximum(sure - 1, 0))
-        self.before, self.last = self.last, ids
+        """Take in the ids that ``interval`` was last asked for."""
+        self.seen += len(ids)
+        self.hits_two += int(np.count_nonzero(self.hit_two))
+        self.hits_one += int(np.count_nonzero(self.hit_one & ~self.hit_two))
+        self.uncounted.append(ids)
+        self.after_one[self.last] = ids
+        self.after_two[self.pair] = ids
+        self.pair = (self.last * np.int32(40503) + ids * np.int32(30011)) & np.int32((1 << PAIR_BITS) - 1)
+        self.last = ids
+        self.one, self.two = self.after_one.take(ids), self.after_two.take(self.pair)
         self.step += 1
-        if self.step & (self.step - 1) == 0 or self.step % 64 == 0:
+        if self.step & (self.step - 1) == 0 or self.step % RENEWAL == 0:
             self._renew()
-        self._predict()
-
-
-def _unsettled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes whose upper word is settled, and those that must settle it because their range got narrow."""
-    settled = (low ^ (low + span)) < SETTLED
-    return settled, ~settled & (span < NARROW)
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -129,67 +119,65 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if vocabulary > MAX_VOCABULARY or len(ids) > BLOCK_IDS:
         raise ValueError(f"a block takes {BLOCK_IDS} ids below {MAX_VOCABULARY}")
     lanes = -(-len(ids) // LANE_IDS)
-    rows = np.zeros(lanes * LANE_IDS, np.int64)
+    rows = np.zeros(lanes * LANE_IDS, np.int32)
     rows[:len(ids)] = ids
-    steps = np.ascontiguousarray(rows.reshape(lanes, LANE_IDS).T) if lanes else []
     model = _IdModel(vocabulary, lanes)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, owners = [], []
-    for now in steps:
+    written = np.zeros(lanes, np.int64)
+    words, owners, carries = [], [], []
+    for now in np.ascontiguousarray(rows.reshape(lanes, LANE_IDS).T) if lanes else ():
         start, width = model.interval(now)
-        unit = span >> SHIFT
-        low += unit * start
+        unit = span >> SHARES
+        start *= unit
+        low += start
+        over = np.flatnonzero(low < start)
+        if len(over):  # the sum passed 64 bits: one more belongs to the word written before
+            carries.append((over, written[over] - 1))
         span = unit * width
-        at = np.arange(lanes)
-        while len(at):
-            settled, narrow = _unsettled(low[at], span[at])
-            span[at[narrow]] = -low[at[narrow]] & (NARROW - np.uint64(1))
-            at = at[settled | narrow]
-            words.append((low[at] >> TOP).astype("<u2"))
-            owners.append(at)
-            low[at] <<= WORD
-            span[at] <<= WORD
+        at = np.flatnonzero(span < NARROW)
+        settled = low[at]
+        words.append(settled >> HALF)
+        owners.append(at)
+        written[at] += 1
+        low[at] = settled << HALF
+        span[at] <<= HALF
         model.learn(now)
-    for _ in range(4):
-        words.append((low >> TOP).astype("<u2"))
-        owners.append(np.arange(lanes))
-        low <<= WORD
-    owner = np.concatenate(owners).astype(np.uint16)
-    by_lane = np.concatenate(words)[np.argsort(owner, kind="stable")]
-    sizes = np.bincount(owner, minlength=lanes).astype("<u2")
-    return HEADER.pack(len(ids), zlib.crc32(ids.astype("<u4")), vocabulary) + sizes.tobytes() + by_lane.tobytes()
+    every = np.arange(lanes)
+    owner = np.concatenate([*owners, every, every]).astype(np.uint16)
+    by_lane = np.concatenate([*words, low >> HALF, low & (NARROW - np.uint64(1))])[np.argsort(owner, kind="stable")]
+    written += 2
+    first = np.cumsum(written) - written
+    for lane, place in carries:
+        np.add.at(by_lane, first[lane] + place, np.uint64(1))
+    while len(over := np.flatnonzero(by_lane >= NARROW)):
+        by_lane[over] -= NARROW
+        np.add.at(by_lane, over - 1, np.uint64(1))
+    return b"".join([HEADER.pack(len(ids), zlib.crc32(ids.astype("<u4")), vocabulary),
+                     written.astype("<u2").tobytes(), by_lane.astype("<u4").tobytes()])
 
 
 def decode_ids(block: bytes) -> np.ndarray:
     """The ids of one block, as unsigned 32-bit integers; raises ``ValueError`` on a damaged block."""
     count, checksum, vocabulary = HEADER.unpack_from(block)
     lanes = -(-count // LANE_IDS)
-    sizes = np.frombuffer(block, "<u2", lanes, HEADER.size).astype(np.int64)
-    # Damaged blocks may ask for words past the end: there is always one to give.
-    words = np.append(np.frombuffer(block, "<u2", offset=HEADER.size + 2 * lanes), 0).astype(np.uint64)
-    place = np.cumsum(sizes) - sizes
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4):
-        code = code << WORD | words.take(place, mode="clip")
-        place += 1
+    written = np.frombuffer(block, "<u2", lanes, HEADER.size).astype(np.int64)
+    words = np.frombuffer(block, "<u4", offset=HEADER.size + 2 * lanes).astype(np.uint64)
+    place = np.cumsum(written) - written + 2
+    code = words.take(place - 2, mode="clip") << HALF | words.take(place - 1, mode="clip") if lanes else words
     model = _IdModel(vocabulary, lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    steps = np.empty((LANE_IDS, lanes), np.int64)
+    span = np.full(lanes, 2**64 - 1, np.uint64)
+    steps = np.empty((LANE_IDS, lanes), np.int32)
     for step in range(LANE_IDS if lanes else 0):
-        unit = span >> SHIFT
-        now = model.id_of(np.minimum((code - low) // unit, (np.uint64(1) << SHIFT) - np.uint64(1)))
+        unit = span >> SHARES
+        now = model.id_of((code // unit).view(np.int64))
         start, width = model.interval(now)
-        low += unit * start
+        start *= unit
+        code -= start
         span = unit * width
-        at = np.arange(lanes)
-        while len(at):
-            settled, narrow = _unsettled(low[at], span[at])
-            span[at[narrow]] = -low[at[narrow]] & (NARROW - np.uint64(1))
-            at = at[settled | narrow]
-            code[at] = code[at] << WORD | words.take(place[at], mode="clip")
-            place[at] += 1
-            low[at] <<= WORD
-            span[at] <<= WORD
+        at = np.flatnonzero(span < NARROW)
+        code[at] = code[at] << HALF | words.take(place[at], mode="clip")
+        place[at] += 1
+        span[at] <<= HALF
         steps[step] = now
         model.learn(now)
     ids = steps.T.reshape(-1)[:count].astype("<u4")

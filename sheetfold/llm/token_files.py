@@ -8,20 +8,26 @@ reach, and a task that is run again leaves no second copy.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetfold.llm.byte_pairs import SPLIT_PATTERN
 from sheetfold.llm.id_coder import BLOCK_IDS, decode_ids, encode_ids
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Bytes per id before coding, and words remembered per Python worker, each up to so many characters.
+# Bytes per id before coding.
 ID_BYTES = 4
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+# Text that is encoded at a time and fills one row.
+PART_BYTES = 8 << 20
+# Words and pieces remembered per Python worker, each of at most so many characters.
+KNOWN_PIECES, KNOWN_LENGTH = 700_000, 40
 
 FILE_SCHEMA = ("range_no int, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
                "blocks array<binary>")
@@ -33,42 +39,99 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-class WordIds(dict):
-    """Ids of a blank and a word, as bytes, worked out when a word is first met."""
-
-    def __init__(self, definition: str):
-        import regex
-        from tokenizers import Tokenizer
+class _Known(dict):
+    """Ids by piece of text, worked out when a piece is first met; emptied when full."""
 
+    def __init__(self, ids_of: Callable[[str], bytes | None]):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        # A blank after white space may belong to the same piece as what stands before it.
-        self.joined_blank = regex.compile(r"[\s\x1c-\x1f\x85] ").search
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.whole(" " + word)
-        if len(word) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_WORDS:
+        self.ids_of = ids_of
+
+    def __missing__(self, piece: str) -> bytes | None:
+        ids = self.ids_of(piece)
+        if len(piece) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_PIECES:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
-    def of(self, text: str) -> bytes:
-        """Ids of a text. Elsewhere every blank starts a piece, so words can be looked up one by one."""
-        if self.joined_blank(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+
+class TextEncoder:
+    """Encodes text with the byte-level BPE model of a tokenizer, and remembers words and pieces.
+
+    Text is cut by the split pattern of byte-level tokenizers, and the tokenizer's model merges each piece.
+    """
+
+    def __init__(self, definition: str):
+        import regex
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        # Byte-level models spell every byte as a visible character: itself where it is one in Latin-1, and
+        # otherwise the next unused character from code point 256 on.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+        hidden = [byte for byte in range(256) if byte not in visible]
+        spelling = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+        spelled, merge = spelling.__getitem__, tokenizer.model.tokenize
+
+        def merged(piece: str) -> bytes:
+            return array("I", [t.id for t in merge("".join(map(spelled, piece.encode())))]).tobytes()
+
+        self.pieces = _Known(merged)
+        self.words = _Known(self._word)
+
+    def _pieced(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a blank and a word, or null if the word may share a piece with the blank after it."""
+        if word.isalpha():
+            return self.pieces[" " + word]
+        return None if not word or word[-1].isspace() else self._pieced(" " + word)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has.
+
+        A blank starts a piece unless white space stands before it, so most texts can be cut at their
+        blanks and each different word encoded once.
+        """
+        words = pc.split_pattern(texts, " ")
+        first = np.cumsum([0, *words.value_lengths().to_pylist()])
+        coded = words.flatten().dictionary_encode()
+        number = coded.indices.to_numpy().astype(np.int64)
+        known = coded.dictionary.to_pylist()
+        ids = [*map(self.words.__getitem__, known)]
+        unsure = np.zeros(len(ids), bool)
+        for n in [n for n, found in enumerate(ids) if found is None]:
+            unsure[n], ids[n] = True, b""
+        unsure_text = np.logical_or.reduceat(unsure[number], first[:-1]) if len(texts) else unsure
+        for n, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+            if unsure_text[n]:
+                number[start:end] = len(ids)
+                ids += [b"", self._pieced(texts[n].as_py())]
+            else:  # no blank stands before the first word
+                ids.append(self._pieced(known[number[start]]))
+            number[start] = len(ids) - 1
+        sizes = np.array([*map(len, ids)], np.int64) // ID_BYTES
+        begin, size = (np.cumsum(sizes) - sizes)[number], sizes[number]
+        end = np.cumsum(size)
+        at = np.repeat(begin - end + size, size) + np.arange(end[-1] if len(end) else 0)
+        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(np.append(0, end)[first])
 
 
 @lru_cache(maxsize=1)
-def _word_ids(definition: str) -> WordIds:
+def _encoder(definition: str) -> TextEncoder:
     """One tokenizer per Python worker, as long as its definition stays the same."""
-    return WordIds(definition)
+    return TextEncoder(definition)
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``PART_BYTES`` of text; a longer text is a part of its own."""
+    part_of = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -79,35 +142,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     other in any order. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _word_ids(shared.value).of
-        schema = pa.schema([("range_no", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()),
-                            ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                            ("blocks", pa.list_(pa.binary()))])
-        range_no, first, doc_ids, texts, size = None, 0, [], [], 0
-
-        def row() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            return pa.RecordBatch.from_pylist([{
-                "range_no": range_no, "first": first, "n_ids": len(ids), "doc_ids": doc_ids,
-                "lengths": [len(t) // ID_BYTES for t in texts],
-                "blocks": [encode_ids(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)],
-            }], schema)
-
-        for batch in batches:
-            for number, doc_id, text in zip(*(batch.column(i) for i in range(3))):
-                range_no = number.as_py()
-                ids = ids_of(text.as_py() or "") + end
-                if texts and size + len(ids) > BLOCK_IDS * ID_BYTES:
-                    yield row()
-                    first, doc_ids, texts, size = first + size // ID_BYTES, [], [], 0
-                doc_ids.append(doc_id.as_py())
-                texts.append(ids)
-                size += len(ids)
-        if texts:
-            yield row()
+        encode, first = _encoder(shared.value).encode, 0
+        for rows in (part for batch in batches for part in _parts(batch)):
+            ids, lengths = encode(pc.fill_null(rows["text"], ""))
+            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+            blocks = [encode_ids(ids[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]
+            one = [0, len(rows)]
+            yield pa.RecordBatch.from_arrays([
+                rows["range_no"][:1], pa.array([first]), pa.array([len(ids)]),
+                pa.ListArray.from_arrays(one, rows["doc_id"]), pa.ListArray.from_arrays(one, pa.array(lengths)),
+                pa.array([blocks], pa.list_(pa.binary())),
+            ], ["range_no", "first", "n_ids", "doc_ids", "lengths", "blocks"])
+            first += len(ids)
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")

@@ -1,11 +1,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sheetfold.llm.id_coder import BLOCK_IDS, LANE_IDS, decode_ids, encode_ids
-from sheetfold.llm.token_files import WordIds, read_token_files, read_tokenizer, write_token_files
+from sheetfold.llm.token_files import TextEncoder, read_token_files, read_tokenizer, write_token_files
 from tests.llm.frames import documents, odd_rows
 
 
@@ -46,11 +47,13 @@ def test_too_large_blocks_and_ids_are_refused():
 
 
 def test_words_looked_up_one_by_one_give_the_same_ids():
-    own, other, pick = WordIds(read_tokenizer()), tokenizer(), np.random.default_rng(3)
+    own, other, pick = TextEncoder(read_tokenizer()), tokenizer(), np.random.default_rng(3)
     alphabet = ["a", "b", " ", " ", "  ", "é", "\n", "\t", "\x1c", "\x85", " ", "7", "漢", "🎉", "'s", "tion", "<|endoftext|>"]
-    for _ in range(4000):
-        text = "".join(pick.choice(alphabet, pick.integers(0, 25)))
-        assert np.frombuffer(own.of(text), "<u4").tolist() == other.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(pick.choice(alphabet, pick.integers(0, 25))) for _ in range(5000)]
+    ids, lengths = own.encode(pa.array(texts))
+    assert len(lengths) == len(texts)
+    for text, found in zip(texts, np.split(ids, np.cumsum(lengths)[:-1])):
+        assert found.tolist() == other.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
