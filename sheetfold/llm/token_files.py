@@ -26,8 +26,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_BYTES = 4
 # Text that is encoded at a time and fills one row.
 PART_BYTES = 8 << 20
-# Words and pieces remembered per Python worker, each of at most so many characters.
-KNOWN_PIECES, KNOWN_LENGTH = 700_000, 40
+# Pieces of text remembered per Python worker, each of at most so many characters.
+KNOWN_PIECES, KNOWN_LENGTH = 1_200_000, 40
 
 FILE_SCHEMA = ("range_no int, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
                "blocks array<binary>")
@@ -39,15 +39,15 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-class _Known(dict):
+class _Pieces(dict):
     """Ids by piece of text, worked out when a piece is first met; emptied when full."""
 
-    def __init__(self, ids_of: Callable[[str], bytes | None]):
+    def __init__(self, merged: Callable[[str], bytes]):
         super().__init__()
-        self.ids_of = ids_of
+        self.merged = merged
 
-    def __missing__(self, piece: str) -> bytes | None:
-        ids = self.ids_of(piece)
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.merged(piece)
         if len(piece) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_PIECES:
                 self.clear()
@@ -56,7 +56,7 @@ class _Known(dict):
 
 
 class TextEncoder:
-    """Encodes text with the byte-level BPE model of a tokenizer, and remembers words and pieces.
+    """Encodes text with the byte-level BPE model of a tokenizer, and remembers the pieces it has met.
 
     Text is cut by the split pattern of byte-level tokenizers, and the tokenizer's model merges each piece.
     """
@@ -77,8 +77,7 @@ class TextEncoder:
         def merged(piece: str) -> bytes:
             return array("I", [t.id for t in merge("".join(map(spelled, piece.encode())))]).tobytes()
 
-        self.pieces = _Known(merged)
-        self.words = _Known(self._word)
+        self.pieces = _Pieces(merged)
 
     def _pieced(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
@@ -87,7 +86,11 @@ class TextEncoder:
         """Ids of a blank and a word, or null if the word may share a piece with the blank after it."""
         if word.isalpha():
             return self.pieces[" " + word]
-        return None if not word or word[-1].isspace() else self._pieced(" " + word)
+        if not word or word[-1].isspace():
+            return None
+        if word[:-1].isalpha() and not word[-1].isalnum():  # most often a comma or a full stop
+            return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
+        return self._pieced(" " + word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has.
@@ -98,9 +101,9 @@ class TextEncoder:
         words = pc.split_pattern(texts, " ")
         first = np.cumsum([0, *words.value_lengths().to_pylist()])
         coded = words.flatten().dictionary_encode()
-        number = coded.indices.to_numpy().astype(np.int64)
+        number = coded.indices.to_numpy().copy()
         known = coded.dictionary.to_pylist()
-        ids = [*map(self.words.__getitem__, known)]
+        ids = [*map(self._word, known)]
         unsure = np.zeros(len(ids), bool)
         for n in [n for n, found in enumerate(ids) if found is None]:
             unsure[n], ids[n] = True, b""
@@ -112,11 +115,11 @@ class TextEncoder:
             else:  # no blank stands before the first word
                 ids.append(self._pieced(known[number[start]]))
             number[start] = len(ids) - 1
-        sizes = np.array([*map(len, ids)], np.int64) // ID_BYTES
-        begin, size = (np.cumsum(sizes) - sizes)[number], sizes[number]
-        end = np.cumsum(size)
-        at = np.repeat(begin - end + size, size) + np.arange(end[-1] if len(end) else 0)
-        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(np.append(0, end)[first])
+        sizes = np.array([*map(len, ids)], np.int32) // ID_BYTES  # a part is too small to overflow
+        begin, size = (np.cumsum(sizes, dtype=np.int32) - sizes)[number], sizes[number]
+        end = np.cumsum(size, dtype=np.int32)
+        at = np.repeat(begin - end + size, size) + np.arange(end[-1] if len(end) else 0, dtype=np.int32)
+        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(np.append(0, end)[first]).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
