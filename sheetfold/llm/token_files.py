@@ -25,7 +25,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Bytes per id before coding.
 ID_BYTES = 4
 # Text that is encoded at a time and fills one row.
-PART_BYTES = 8 << 20
+PART_BYTES = 16 << 20
 # Pieces of text remembered per Python worker, each of at most so many characters.
 KNOWN_PIECES, KNOWN_LENGTH = 1_200_000, 40
 
