@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetfold.datasets import DATASETS, REPORT_SHEET
 from sheetfold.functions.ids import load_time_column, with_dense_id
 from sheetfold.functions.months import MONTH_LABELS, calendar_sum, fill_zero
 from sheetfold.functions.text import canonical_name
@@ -24,6 +25,9 @@ LOADED_FACT_COLUMNS = ("dataset", "file_id", "record_no", "month", *wide.FACT_CO
 LOADED_REJECT_COLUMNS = ("dataset", "file_id", "record_no", *wide.REJECT_COLUMNS)
 RELEASE_KEY = ("dataset", "uf", "product", "unit", "year_month")
 
+# A displayed total may differ from the extracted one by this share of it.
+TOTAL_TOLERANCE = 1e-6
+
 # Product text of low-sulphur S-10 diesel, compared exactly.
 S10_DIESEL = "ÓLEO DIESEL S-10"
 
@@ -87,6 +91,23 @@ def reconcile_totals(decoded: DecodedCaches, facts: DataFrame, rejects: DataFram
     return out.withColumn("balanced", gap <= bound)
 
 
+def verify_pivot_totals(decoded: DecodedCaches, shown: DataFrame) -> DataFrame:
+    """The total that each loaded dataset's pivot table displays against that of its extracted records.
+
+    ``shown(file_id, sheet, pivot_name, shown_total)`` holds what the workbooks display. An empty cache adds up
+    to 0; a pivot that displays no number never matches.
+    """
+    datasets = F.create_map(*[F.lit(text) for d in DATASETS for text in (d.pivot_name, d.name)])
+    displayed = shown.where(F.col("sheet") == REPORT_SHEET).select(
+        "file_id", datasets[F.col("pivot_name")].alias("dataset"), "shown_total").where(F.col("dataset").isNotNull())
+    loaded = decoded.status.where(F.col("status") == "loaded").select("file_id")
+    extracted = loaded_dataset_records(decoded).groupBy("dataset", "file_id").agg(F.sum("total").alias("sum"))
+    gap_limit = TOTAL_TOLERANCE * F.greatest(F.lit(1.0), F.abs("extracted_total"))
+    return displayed.join(loaded, "file_id", "left_semi").join(extracted, ["dataset", "file_id"], "left").select(
+        "dataset", "file_id", "shown_total", F.coalesce("sum", F.lit(0.0)).alias("extracted_total"),
+    ).withColumn("matches", F.coalesce(F.abs(F.col("shown_total") - F.col("extracted_total")) <= gap_limit, F.lit(False)))
+
+
 def reconcile_record_counts(decoded: DecodedCaches, facts: DataFrame, rejects: DataFrame) -> DataFrame:
     """Records, valid records, rejects and facts per loaded file and dataset."""
     loaded_files = decoded.status.where(F.col("status") == "loaded").select("file_id")

@@ -28,7 +28,7 @@ from sheetfold.plans.load_job import (
 from sheetfold.session import new_work_dir
 from sheetfold.sinks.tables import TableTarget, read_newest
 from sheetfold.sources.tables import CacheTables, read_table
-from sheetfold.sources.workbooks import extract_pivot_caches, extract_stored_workbooks
+from sheetfold.sources.workbooks import extract_pivot_caches, extract_stored_workbooks, shown_totals
 
 
 def _tables(spark: SparkSession, data_dir: str) -> CacheTables:
@@ -277,6 +277,13 @@ def load_workbook_files(spark: SparkSession, data_dir: str, target: TableTarget
     return result.facts.select(*loads.LOADED_FACT_COLUMNS)
 
 
+def verify_pivot_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the records extracted from raw workbook files add up to the totals that their pivot tables display."""
+    staging = new_work_dir(spark, "extract")
+    tables = extract_stored_workbooks(read_table(spark, data_dir, "workbook_files"), staging)
+    return loads.verify_pivot_totals(decode.decode_caches(tables).materialized(), shown_totals(spark, staging))
+
+
 def load_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many file versions arrived per day, by the status a load gives them."""
     decoded = _decoded(spark, data_dir)

@@ -1,10 +1,11 @@
 """Read a real drop folder: list its files and extract the pivot caches of its .xlsx workbooks.
 
 The listing comes from Spark's ``binaryFile`` source, without recursion, as the folder is
-watched non-recursively. Extraction runs per workbook on the executors with ``mapInPandas``:
-a workbook cannot be split, so the files are the unit of parallelism. Each file is parsed once
-into one tagged relation, which is written to a staging folder and split into the pivot,
-field, item and cell tables that the decoding jobs read.
+watched non-recursively. Extraction runs on the executors in two steps. The first opens each workbook
+once and reads all but the records of its caches; these, by far the largest part, it only cuts into
+numbered chunks. The second parses the chunks, so that many tasks share the records of one large
+workbook. Both results are written to a staging folder, from which the pivot, field, item and cell
+tables of the decoding jobs are read.
 
 Parts followed inside a workbook (Office Open XML): ``xl/workbook.xml`` names the sheets and the
 pivot caches; each sheet's relationships lead to its pivot tables, whose ``cacheId`` names the
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.sources.tables import CacheTables
+from sheetfold.sources.tables import SCHEMAS, CacheTables
 
-# The tagged relation every workbook is parsed into; ``kind`` says which table a row belongs to.
+# The tagged relation every workbook is read into; ``kind`` says which table a row belongs to. Rows of
+# kind ``records`` hold a chunk of cache records: the number of the first one, the positions of the fields
+# that have cells, and the records themselves. A ``pivot`` row's value is the grand total that it displays.
 EXTRACT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("file_id", T.LongType()),
@@ -35,10 +38,16 @@ EXTRACT_SCHEMA = T.StructType([
     T.StructField("record_no", T.LongType()),
     T.StructField("tag", T.StringType()),
     T.StructField("value", T.StringType()),
+    T.StructField("positions", T.ArrayType(T.IntegerType())),
+    T.StructField("records", T.BinaryType()),
 ])
+# Parsed cells; a row without a field position holds the error that ended the parsing of a chunk.
+CELL_SCHEMA = SCHEMAS["cache_cells"]
 
 # Rows handed back to Spark at a time, so a large cache streams through in bounded batches.
 ROWS_PER_BATCH = 50_000
+# Bytes of records in one chunk, about.
+CHUNK_BYTES = 4 << 20
 
 
 def list_drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +67,8 @@ def list_drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
-    """The ``mapInPandas`` function parsing workbooks into the tagged relation.
+def make_extractor(rows_per_batch: int = ROWS_PER_BATCH, chunk_bytes: int = CHUNK_BYTES):
+    """The ``mapInPandas`` function reading workbooks into the tagged relation.
 
     It is built per call so that it ships to the executors by value and needs nothing there
     beyond the standard library and pandas.
@@ -68,9 +77,10 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
 
     def extract_batches(batches):
         """Parse each workbook of each Arrow batch into rows of the tagged relation."""
+        import codecs
         import io
-        import itertools
         import posixpath
+        import re
         import xml.etree.ElementTree as ET
         import zipfile
 
@@ -108,6 +118,62 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
             out.update(kind=kind, file_id=file_id, **values)
             return out
 
+        def place(reference, after):
+            """Row and column of a cell reference such as B7; a cell without one follows the last."""
+            letters, digits = re.fullmatch(r"([A-Z]*)([0-9]*)", reference or "").groups()
+            column = 0
+            for letter in letters:
+                column = 26 * column + ord(letter) - 64
+            return int(digits or after[0]), column or after[1] + 1
+
+        def numbers_at(zf, sheet_part, wanted):
+            """Numbers in the wanted cells of a sheet, as text."""
+            found, row_no, column = {}, 0, 0
+            with open_part(zf, sheet_part) as stream:
+                for event, element in ET.iterparse(stream, events=("start", "end")):
+                    if element.tag == main + "row":
+                        if event == "start":
+                            row_no, column = int(element.get("r") or row_no + 1), 0
+                        else:
+                            element.clear()
+                    elif element.tag == main + "c" and event == "end":
+                        row_no, column = at = place(element.get("r"), (row_no, column))
+                        if at in wanted and element.get("t", "n") == "n":
+                            found[at] = element.findtext(main + "v")
+            return found
+
+        def record_chunks(stream):
+            """The records of a cache in chunks: number of the first record, and an XML document with them."""
+            data = stream.read(chunk_bytes)
+            if data[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+                data, stream = b"", codecs.EncodedFile(io.BytesIO(data + stream.read()), "utf-8", "utf-16")
+            root = None
+            while root is None:
+                more = stream.read(chunk_bytes)
+                data += more
+                root = re.search(rb"<([\w.-]+:)?pivotCacheRecords(?:\s[^>]*)?>", data)
+                if root is None and not more:
+                    raise ValueError("no cache records")
+            if root[0].endswith(b"/>"):
+                return
+            prefix = root[1] or b""
+            close, record_end = b"</" + prefix + b"pivotCacheRecords>", b"</" + prefix + b"r>"
+            record_start = re.compile(b"<" + re.escape(prefix) + rb"r[\s/>]")
+            data, first, more = data[root.end():], 0, True
+            while more:
+                more = stream.read(chunk_bytes)
+                data += more
+                end = data.rfind(record_end if more else close)
+                if end < 0 and more:
+                    continue
+                if end < 0:
+                    raise ValueError("the cache records end early")
+                end += len(record_end) if more else 0
+                count = len(record_start.findall(data, 0, end))
+                if count:
+                    yield first, root[0] + data[:end] + close
+                first, data = first + count, data[end:]
+
         def workbook_rows(file_id, content):
             zf = zipfile.ZipFile(io.BytesIO(content))
             book_part = "xl/workbook.xml"
@@ -120,12 +186,14 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
                 sheet_part = book_rels.get(sheet.get(rel_ns + "id"), (None, None))[1]
                 if sheet_part is None:
                     continue
-                for kind, part in rels_of(zf, sheet_part).values():
-                    if kind != "pivotTable":
-                        continue
-                    pivot = ET.fromstring(read_part(zf, part))
+                pivots = [ET.fromstring(read_part(zf, part)) for kind, part in rels_of(zf, sheet_part).values()
+                          if kind == "pivotTable"]
+                last_cells = [place(location.get("ref", "").split(":")[-1], (0, 0)) if location is not None else None
+                              for location in (pivot.find(main + "location") for pivot in pivots)]
+                shown = numbers_at(zf, sheet_part, set(last_cells)) if pivots else {}
+                for pivot, cell in zip(pivots, last_cells):
                     yield row("pivot", file_id, sheet=sheet.get("name"), pivot_name=pivot.get("name"),
-                              cache_id=int(pivot.get("cacheId")))
+                              cache_id=int(pivot.get("cacheId")), value=shown.get(cell))
             for cache_id, definition_part in cache_parts.items():
                 database_positions = []
                 pos = items = 0
@@ -155,22 +223,10 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
                                      if k == "pivotCacheRecords"), None)
                 if records_part is None:
                     continue
-                record_no = 0
                 with open_part(zf, records_part) as stream:
-                    records = None
-                    for event, element in ET.iterparse(stream, events=("start", "end")):
-                        if records is None:
-                            records = element
-                        if event == "start" or element.tag != main + "r":
-                            continue
-                        for k, cell in enumerate(element):
-                            tag = cell.tag.replace(main, "")
-                            pos = database_positions[k] if k < len(database_positions) else k
-                            yield row("cell", file_id, cache_id=cache_id, record_no=record_no,
-                                      field_pos=pos, tag=tag,
-                                      value=None if tag == "m" else cell.get("v"))
-                        record_no += 1
-                        records.clear()
+                    for record_no, records in record_chunks(stream):
+                        yield row("records", file_id, cache_id=cache_id, record_no=record_no,
+                                  positions=database_positions, records=records)
 
         def rows_of(batch):
             for file_id, content in zip(batch["file_id"], batch["content"]):
@@ -180,13 +236,49 @@ def make_extractor(rows_per_batch: int = ROWS_PER_BATCH):
                     yield row("error", int(file_id), value=f"{type(failure).__name__}: {failure}")
 
         for batch in batches:
-            rows = rows_of(batch)
-            while part := list(itertools.islice(rows, rows_per_batch)):
+            part = []
+            for found in rows_of(batch):
+                part.append(found)
+                if len(part) == rows_per_batch or found["kind"] == "records":
+                    yield pd.DataFrame(part, columns=columns)
+                    part = []
+            if part:
                 yield pd.DataFrame(part, columns=columns)
 
     return extract_batches
 
 
+def make_record_parser():
+    """The ``mapInPandas`` function parsing chunks of cache records into cells, shipped by value as well."""
+    columns = [f.name for f in CELL_SCHEMA.fields]
+
+    def parse_batches(batches):
+        import xml.etree.ElementTree as ET
+
+        import pandas as pd
+
+        def cells_of(chunk):
+            root = ET.fromstring(bytes(chunk.records))
+            positions = list(chunk.positions)
+            names = {}
+            for record_no, record in enumerate((r for r in root if r.tag.endswith("}r")), int(chunk.record_no)):
+                for k, cell in enumerate(record):
+                    tag = names.setdefault(cell.tag, cell.tag.rpartition("}")[2])
+                    yield (chunk.file_id, chunk.cache_id, record_no, positions[k] if k < len(positions) else k,
+                           tag, None if tag == "m" else cell.get("v"))
+
+        for batch in batches:
+            for chunk in batch.itertuples():
+                try:
+                    cells = list(cells_of(chunk))
+                except Exception as failure:
+                    cells = [(chunk.file_id, chunk.cache_id, chunk.record_no, None, "error",
+                              f"{type(failure).__name__}: {failure}")]
+                yield pd.DataFrame(cells, columns=columns).astype({"field_pos": "Int32"})
+
+    return parse_batches
+
+
 def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> CacheTables:
     """List ``folder`` and extract the pivot caches of its zip-signed files, as ``extract_contents`` does."""
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder).select(
@@ -197,7 +289,7 @@ def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> Cach
 def extract_stored_workbooks(files: DataFrame, staging: str) -> CacheTables:
     """Extract the pivot caches of files kept in a table ``file_id, path, modification_time, content``."""
     listing = files.select(
-        "file_id", "path", F.length("content").cast("long").alias("length"), "modification_time",
+        "file_id", "path", "modification_time", F.length("content").cast("long").alias("length"),
         F.substring("content", 1, 8).alias("magic"))
     return extract_contents(listing, files.select("file_id", "content"), staging)
 
@@ -205,31 +297,53 @@ def extract_stored_workbooks(files: DataFrame, staging: str) -> CacheTables:
 def extract_contents(listing: DataFrame, contents: DataFrame, staging: str) -> CacheTables:
     """Extract the pivot caches of the zip-signed files in ``contents(file_id, content)``.
 
-    The extraction is written once to ``staging`` (partitioned by kind) and read back, so each
-    workbook is parsed once however many tables are read. A file that cannot be parsed to its end gives
-    an ``error`` row; the rows found before it are left out, and the load reports the file as unreadable.
+    The extraction is written to ``staging`` and read back, so each workbook is parsed once however many
+    tables are read. A file that cannot be parsed to its end has an error there; the rows found before it are
+    left out, and the load reports the file as unreadable.
     """
     spark = listing.sparkSession
+    listing.write.mode("overwrite").parquet(f"{staging}/listing")
+    listing = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{staging}/listing")
     workbooks = contents.where(F.hex(F.substring("content", 1, 4)) == "504B0304")
-    extracted = workbooks.mapInPandas(make_extractor(), EXTRACT_SCHEMA)
-    extracted.write.mode("overwrite").partitionBy("kind").parquet(staging)
-    rows = spark.read.schema(EXTRACT_SCHEMA).parquet(staging)
-    rows = rows.join(extraction_errors(spark, staging), "file_id", "left_anti")
+    workbooks.mapInPandas(make_extractor(), EXTRACT_SCHEMA).write.mode("overwrite").partitionBy("kind").parquet(
+        f"{staging}/parts")
+    chunks = extracted_parts(spark, staging).where(F.col("kind") == "records").select(
+        "file_id", "cache_id", "record_no", "positions", "records")
+    chunks.repartition("file_id", "cache_id", "record_no").mapInPandas(make_record_parser(), CELL_SCHEMA).write.mode(
+        "overwrite").parquet(f"{staging}/cells")
+
+    errors = extraction_errors(spark, staging)
+    rows = extracted_parts(spark, staging).join(errors, "file_id", "left_anti")
 
-    def kind(name: str, *cols: str) -> DataFrame:
-        return rows.where(F.col("kind") == name).select(*cols)
+    def kind(name: str, table: str) -> DataFrame:
+        return rows.where(F.col("kind") == name).select(*SCHEMAS[table].names)
 
     return CacheTables(
         drop_files=listing,
-        pivot_defs=kind("pivot", "file_id", "sheet", "pivot_name", "cache_id"),
-        cache_fields=kind("field", "file_id", "cache_id", "field_pos", "field_name",
-                          "database_field", "shared_count"),
-        cache_items=kind("item", "file_id", "cache_id", "field_pos", "item_idx", "tag", "value"),
-        cache_cells=kind("cell", "file_id", "cache_id", "record_no", "field_pos", "tag", "value"),
+        pivot_defs=kind("pivot", "pivot_defs"),
+        cache_fields=kind("field", "cache_fields"),
+        cache_items=kind("item", "cache_items"),
+        cache_cells=_parsed_cells(spark, staging).join(errors, "file_id", "left_anti").select(*CELL_SCHEMA.names),
     )
 
 
+def extracted_parts(spark: SparkSession, staging: str) -> DataFrame:
+    """The tagged relation that ``extract_contents`` wrote."""
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(f"{staging}/parts")
+
+
+def _parsed_cells(spark: SparkSession, staging: str) -> DataFrame:
+    return spark.read.schema(CELL_SCHEMA).parquet(f"{staging}/cells")
+
+
 def extraction_errors(spark: SparkSession, staging: str) -> DataFrame:
-    """Files whose workbook could not be parsed, with the error."""
-    rows = spark.read.schema(EXTRACT_SCHEMA).parquet(staging)
-    return rows.where(F.col("kind") == "error").select("file_id", F.col("value").alias("error"))
+    """Files whose workbook could not be parsed, with the first error."""
+    return extracted_parts(spark, staging).where(F.col("kind") == "error").select("file_id", "value").unionByName(
+        _parsed_cells(spark, staging).where(F.col("field_pos").isNull()).select("file_id", "value")).groupBy(
+        "file_id").agg(F.min("value").alias("error"))
+
+
+def shown_totals(spark: SparkSession, staging: str) -> DataFrame:
+    """The grand total that each pivot table displays, null if its last cell holds no number."""
+    return extracted_parts(spark, staging).where(F.col("kind") == "pivot").select(
+        "file_id", "sheet", "pivot_name", F.col("value").try_cast("double").alias("shown_total"))
