@@ -6,6 +6,13 @@
 ``sheetfold.plans.workbooks`` or ``sheetfold.plans.streams`` (for example ``monthly_facts``,
 ``load_workbooks`` or ``stream_drop_folder``). With ``--output`` the result is written as Parquet;
 otherwise its first rows are shown.
+
+Two commands work on a real folder of workbooks and write the tables below ``--output``:
+
+    python -m sheetfold load_folder <folder> --output PATH
+    python -m sheetfold watch_folder <folder> --output PATH --taken PATH --work PATH [--once]
+
+``watch_folder`` looks every 30 seconds and moves what it takes to ``--taken``; ``--work`` keeps its progress.
 """
 
 from __future__ import annotations
@@ -16,8 +23,10 @@ import sys
 
 from sheetfold.plans import streams, wide_reports, workbooks
 from sheetfold.session import build_session
+from sheetfold.sinks.tables import ParquetTarget
 
 JOB_MODULES = (wide_reports, workbooks, streams)
+FOLDER_COMMANDS = ("load_folder", "watch_folder")
 
 
 def find_job(name: str):
@@ -39,6 +48,19 @@ def job_names() -> list[str]:
     return sorted(names)
 
 
+def run_on_folder(parser: argparse.ArgumentParser, args: argparse.Namespace) -> int:
+    watch = args.job == "watch_folder"
+    if not (args.data_dir and args.output and (not watch or args.taken and args.work)):
+        parser.error(f"{args.job} needs a folder, --output" + (", --taken and --work" if watch else ""))
+    spark = build_session(f"sheetfold-{args.job}", master=args.master)
+    target = ParquetTarget(args.output)
+    if watch:
+        streams.watch_folder(spark, args.data_dir, args.taken, target, args.work, args.once).awaitTermination()
+    else:
+        workbooks.load_folder(spark, args.data_dir, target)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m sheetfold", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -47,11 +69,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument("--taken", help="watch_folder: where workbooks that were taken move")
+    parser.add_argument("--work", help="watch_folder: folder that keeps the progress of the watch")
+    parser.add_argument("--once", action="store_true", help="watch_folder: take what is waiting and stop")
     args = parser.parse_args(argv)
 
     if args.job == "list":
         print("\n".join(job_names()))
         return 0
+    if args.job in FOLDER_COMMANDS:
+        return run_on_folder(parser, args)
     job = find_job(args.job)
     if job is None or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; 'list' prints the jobs")

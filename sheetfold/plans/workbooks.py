@@ -26,6 +26,7 @@ from sheetfold.plans.load_job import (
     read_rejects,
 )
 from sheetfold.session import new_work_dir
+from sheetfold.sinks.moves import qualified_folder
 from sheetfold.sinks.tables import TableTarget, read_newest
 from sheetfold.sources.tables import CacheTables, read_table
 from sheetfold.sources.workbooks import extract_pivot_caches, extract_stored_workbooks, shown_totals
@@ -266,7 +267,7 @@ def load_announced_files(spark: SparkSession, data_dir: str, load_time: dt.datet
 def load_folder(spark: SparkSession, folder: str, target: TableTarget) -> DataFrame:
     """Load a real folder of ``.xlsx`` workbooks into ``target`` and return the facts written."""
     tables = extract_pivot_caches(spark, folder, new_work_dir(spark, "extract"))
-    result = load_tables(spark, tables, target, drop_folder=folder)
+    result = load_tables(spark, tables, target, drop_folder=qualified_folder(spark, folder))
     return result.facts.select(*loads.LOADED_FACT_COLUMNS)
 
 

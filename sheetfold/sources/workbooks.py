@@ -50,21 +50,26 @@ ROWS_PER_BATCH = 50_000
 CHUNK_BYTES = 4 << 20
 
 
-def list_drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in ``folder`` as a listing: file_id, path, modification_time, length, magic.
+def _folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder).select(
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        F.regexp_replace("path", "^file:", "").alias("path"),
+        F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+def file_versions_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files directly in ``folder``: file_id, path, modification_time, length. No file is opened.
 
     ``file_id`` is a 64-bit hash of path, modification time and length, so a file replaced under
     the same name is a new version. Spark's file listing skips empty files and names starting
     with '_' or '.'.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    return files.select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.regexp_replace("path", "^file:", "").alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        F.substring("content", 1, 8).alias("magic"),
-    )
+    return _folder_files(spark, folder).drop("content")
+
+
+def list_drop_folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``file_versions_in``, with the bytes that they start with as ``magic``."""
+    return _folder_files(spark, folder).withColumn("magic", F.substring("content", 1, 8)).drop("content")
 
 
 def make_extractor(rows_per_batch: int = ROWS_PER_BATCH, chunk_bytes: int = CHUNK_BYTES):
@@ -281,8 +286,7 @@ def make_record_parser():
 
 def extract_pivot_caches(spark: SparkSession, folder: str, staging: str) -> CacheTables:
     """List ``folder`` and extract the pivot caches of its zip-signed files, as ``extract_contents`` does."""
-    contents = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"), "content")
+    contents = _folder_files(spark, folder).select("file_id", "content")
     return extract_contents(list_drop_folder_files(spark, folder), contents, staging)
 
 
