@@ -119,7 +119,7 @@ def test_file_that_is_nowhere_is_an_error(spark, tmp_path):
 
 def test_arrival_notices_with_any_name_move(spark, tmp_path):
     os.mkdir(f"{tmp_path}/notices")
-    spark.range(1).write.parquet(f"{tmp_path}/written")
+    spark.range(1).coalesce(1).write.parquet(f"{tmp_path}/written")
     part = next(n for n in os.listdir(f"{tmp_path}/written") if n.endswith(".parquet"))
     for name in ("Vendas março 2020.parquet", "a+b %20.parquet"):
         with open(f"{tmp_path}/written/{part}", "rb") as old, open(f"{tmp_path}/notices/{name}", "wb") as new:
