@@ -49,16 +49,20 @@ class DigestIndex:
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Decide for every row of ``docs`` whether it stays, and add its new texts to the index.
 
+    The index is written before the caller can write the result. A batch that may be run again after a stop
+    therefore needs a name of its own, ``batch``: texts that an earlier attempt under that name added still count
+    as new, so every attempt gives the same result. Without a name each call is a new batch.
+
     Returns one row per input row: ``doc_id, digest, keep_id, group_size, kept``. Of equal texts
     the smallest ``doc_id`` stays, unless the index already has the text; then none does and
     ``keep_id`` names the earlier document. ``group_size`` counts the batch's rows with the text.
     A null or empty text is a text like any other. Rows that repeat a ``doc_id`` are told apart by
     their position, so exactly one row of a new text stays; null ids stay only if no other does.
     """
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     rows = staged(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest"),
     ).withColumn("row_no", F.monotonically_increasing_id()), "digests")

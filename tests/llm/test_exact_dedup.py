@@ -2,6 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from sheetfold.llm.exact_dedup import DigestIndex, deduplicate
 from tests.llm.frames import documents, made_up_rows, odd_rows
 
@@ -38,6 +40,29 @@ def test_later_batch_drops_what_the_index_has(spark):
     assert index.rows().count() == 3
 
 
+def test_batch_run_again_after_a_stop_gives_the_same_result(spark, monkeypatch):
+    index = DigestIndex(spark)
+    deduplicate(documents(spark, [(5, "old", "a")]), index, "first").collect()
+    rows = [(7, "one", "a"), (6, "one", "a"), (8, "old", "a"), (9, None, "a")]
+    add = index.append
+
+    def stop_after_writing(texts):
+        add(texts)
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(index, "append", stop_after_writing)
+        with pytest.raises(RuntimeError, match="made-up stop"):
+            deduplicate(documents(spark, rows), index, "second")
+    for _ in range(2):
+        found = deduplicate(documents(spark, rows), index, "second").collect()
+        assert sorted((r.doc_id, r.keep_id, r.kept) for r in found) == [
+            (6, 6, True), (7, 6, False), (8, 5, False), (9, 9, True)]
+    assert index.rows().count() == 3
+    later = deduplicate(documents(spark, rows), index, "third").collect()
+    assert not any(r.kept for r in later)
+
+
 def test_index_can_be_opened_again_by_path(spark, tmp_path):
     first = DigestIndex(spark, path=str(tmp_path), buckets=4)
     deduplicate(documents(spark, [(1, "one", "a")]), first).collect()
