@@ -26,14 +26,18 @@ BLOCK_BYTES = 8 << 20
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
+def _lower(text: str | None) -> bytes:
+    return (text or "").encode("utf-8").translate(_LOWER)
+
+
 def _words(texts: pd.Series) -> list[list[bytes]]:
     """Lower-case words of each text, then an empty one for its end."""
-    return [[*(t or "").encode("utf-8").translate(_LOWER).split(), b""] for t in texts]
+    return [[*_lower(t).split(), b""] for t in texts]
 
 
 def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with its context as one number, and the text that each is in."""
-    raw = [(t or "").encode("utf-8") for t in texts]
+    """Every byte of the lower-case texts with its context as one number, and the text that each is in."""
+    raw = [_lower(t) for t in texts]
     codes = np.frombuffer(b"".join(b"\0" * ORDER + r + b"\xff" for r in raw), dtype=np.uint8)
     sizes = np.array([len(r) + 1 for r in raw], dtype=np.int64)
     grams = np.zeros(len(codes) - ORDER, dtype=np.int64)
@@ -67,10 +71,10 @@ def byte_log_chances(grams: DataFrame) -> DataFrame:
     Returns ``gram, value``. Works up from the empty context: each level looks at most at the 256 bytes
     that can follow one context, and finds the next shorter context by a join.
     """
-    levels = [grams]
+    levels = [staged(grams, "grams")]
     for order in range(ORDER - 1, -1, -1):
         shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        levels.append(levels[-1].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")))
+        levels.append(staged(levels[-1].groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), "grams"))
 
     same_context = Window.partitionBy("context")
     seen = F.when(F.col("n") > 0, 1).otherwise(0)
