@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm.work import staged
 
+TITLES = "Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+TITLE = rf"(?:{TITLES})\b\.? "
 # Patterns by entity type, in the order in which they are tried at each position. Possessive
 # quantifiers and the checks before and after a match keep the search linear on long runs.
 PATTERNS = {
@@ -29,11 +31,13 @@ PATTERNS = {
              r"(?:\d{4}|\d{3}(?![ .-]\d))(?![\p{L}\d])"
              r"|(?<![\p{L}\d+])\+(?:\d{8,15}|\d(?:[ .()/-]{0,3}\d){7,14})(?![\p{L}\d])"
              r"|(?<![\p{L}\d+-])0\d(?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}(?![\p{L}\d])"
-             r"|(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
-    "name": r"(?<![\p{L}\d])(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\b\.? "
-            r"\p{Lu}\p{L}{1,30}+(?: \p{Lu}\p{L}{1,30}+)?",
+             # Groups of three after a first digit other than zero are an amount, such as 12.500.000.
+             r"|(?<![\p{L}\d+])(?<!\d[ .])(?![1-9]\d{0,2}(?:[ .]\d{3})++(?![ .-]?\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
+    "name": rf"(?<![\p{{L}}\d]){TITLE}\p{{Lu}}\p{{L}}{{1,30}}+(?: \p{{Lu}}\p{{L}}{{1,30}}+)?",
 }
-ANY_ENTITY = "|".join(PATTERNS.values())
+# Most places in a text are ruled out by what every entity needs: a start outside a word, and there an address
+# sign ahead, a digit, a bracket, a plus sign or a capital.
+ANY_ENTITY = r"(?<![\p{L}\d])(?=[^\s@]{1,64}+@|[\d(+]|\p{Lu})(?:" + "|".join(PATTERNS.values()) + ")"
 FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа")
 # Given names by gender and script, and syllables by script that surnames are made of.
 GIVEN_NAMES = {
@@ -65,6 +69,33 @@ def _identity(kind: Column, mention: Column) -> Column:
             .when(kind == "email", F.lower(mention)).otherwise(mention))
 
 
+def _parts(kind: Column, mention: Column) -> Column:
+    """The entities in a mention, each with the text before it: one, or the given name and the surname."""
+    title = F.regexp_extract(mention, f"^{TITLE}", 0)
+    words = F.split(F.regexp_replace(mention, f"^{TITLE}", ""), " ")
+
+    def part(kind: Column | str, identity: Column, before: Column | str) -> Column:
+        return F.struct(F.lit(kind).alias("kind") if isinstance(kind, str) else kind.alias("kind"),
+                        identity.alias("identity"), F.lit(before).alias("before") if isinstance(before, str)
+                        else before.alias("before"))
+
+    return F.when(kind != "name", F.array(part(kind, _identity(kind, mention), ""))).when(
+        F.size(words) == 1, F.array(part("name", words[0], title))).otherwise(
+        F.array(part("given name", words[0], title), part("name", words[1], " ")))
+
+
+def _pattern_with_names(found: Column) -> Column:
+    """The pattern of all entities and of the names that ``found`` has with a title; null if there are none."""
+    def named(pattern: str) -> Column:
+        names = F.transform(found, lambda mention: F.regexp_extract(mention, f"^{TITLE}{pattern}$", 1))
+        return F.array_join(F.array_distinct(F.filter(names, lambda name: name != "")), "|")
+
+    surnames, given = named(r"(?:\p{L}+ )?(\p{L}+)"), named(r"(\p{L}+) \p{L}+")
+    return F.when(surnames != "", F.concat(
+        F.lit(ANY_ENTITY + r"|(?<![\p{L}\d])"), F.when(given != "", F.concat(F.lit("(?:(?:"), given, F.lit(") )?"))).otherwise(""),
+        F.lit("(?:"), surnames, F.lit(r")(?![\p{L}\d])")))
+
+
 def _number(stream: Column, at: Column | int, below: int) -> Column:
     """A number under ``below`` from the four hex digits at position ``at`` of an endless stream."""
     start = (F.lit(at) - 1) * 4 % 60 + 1
@@ -87,28 +118,29 @@ def _letters(text: Column, stream: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def _draw(kind: Column, identity: Column, key: str, attempt: Column) -> Column:
+def _draw(kind: Column, identity: Column, female: Column, key: str, attempt: Column) -> Column:
     """The surrogate of an entity: a whole text for addresses and names, else digits and letters."""
     seed = F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string"))
     stream = F.sha2(seed, 256)
     octets = F.concat_ws(".", *[(_number(stream, i, 254) + 1).cast("string") for i in range(1, 5)])
-    title = F.regexp_extract(identity, r"^\p{L}+\.? ", 0)
-    female = F.regexp_replace(title, r"\.? $", "").isin(*FEMALE_TITLES)
-    cyrillic = identity.rlike(r" \p{IsCyrillic}")
-    name = None
-    for script, syllables in SYLLABLES.items():
-        given = F.when(female, _pick(GIVEN_NAMES["female", script], _number(stream, 1, 10))).otherwise(
-            _pick(GIVEN_NAMES["male", script], _number(stream, 1, 10)))
-        # One more syllable per redraw, so that there are always more surnames than entities.
-        more = F.when(attempt > 0, F.array_join(F.transform(
-            F.sequence(F.lit(6), attempt + 5), lambda i: _pick(syllables, _number(stream, i, 16))), "")).otherwise("")
-        surname = F.initcap(F.concat(*[_pick(syllables, _number(stream, i, 16)) for i in range(2, 6)], more))
-        whole = F.concat(title, F.when(identity.rlike(r" .+ "), F.concat(given, F.lit(" "))).otherwise(""),
-                         surname)
-        name = whole if name is None else F.when(cyrillic, whole).otherwise(name)
+
+    def name(script: str) -> tuple[Column, Column]:
+        """A given name and a surname. Both get longer with each redraw, so that there are always enough."""
+        def given(i: Column) -> Column:
+            return F.when(female, _pick(GIVEN_NAMES["female", script], _number(stream, i, 10))).otherwise(
+                _pick(GIVEN_NAMES["male", script], _number(stream, i, 10)))
+
+        syllables = F.transform(F.sequence(F.lit(1), attempt + 4),
+                                lambda i: _pick(SYLLABLES[script], _number(stream, i, 16)))
+        return (F.array_join(F.transform(F.sequence(F.lit(1), attempt + 1), given), "-"),
+                F.initcap(F.array_join(syllables, "")))
+
+    cyrillic = identity.rlike(r"^\p{IsCyrillic}")
+    given, surname = (F.when(cyrillic, a).otherwise(b) for a, b in zip(name("cyrillic"), name("latin")))
     ending = F.regexp_extract(identity, r"\.\p{L}+$", 0)
     email = F.concat(_letters(F.regexp_replace(identity, r"\.\p{L}+$", ""), stream), ending)
-    return (F.when(kind == "ip", octets).when(kind == "name", name).when(kind == "email", email)
+    return (F.when(kind == "ip", octets).when(kind == "name", surname)
+            .when(kind == "given name", given).when(kind == "email", email)
             .otherwise(_letters(F.lower(identity), stream)))
 
 
@@ -123,22 +155,22 @@ def _in_form_of(mention: Column, kind: Column, surrogate: Column) -> Column:
         return F.struct(F.concat(done["text"], F.when(skip, char).otherwise(new)).alias("text"),
                         (done["next"] + F.when(skip, 0).otherwise(1)).alias("next"))
 
-    return F.when(kind.isin("ip", "name"), surrogate).otherwise(
+    return F.when(kind.isin("ip", "name", "given name"), surrogate).otherwise(
         F.aggregate(F.split(mention, ""), start, put)["text"])
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each row of ``entities(kind, identity)``, all of them different.
+    """One surrogate for each row of ``entities(kind, identity, female)``, all of them different.
 
     An entity whose candidate another one has, or which is itself a real entity, draws again; who drew
     first keeps it. The rounds end when no candidate collides.
     """
-    drawn = entities.select("kind", "identity", F.lit(0).alias("attempt"))
+    drawn = entities.select("kind", "identity", "female", F.lit(0).alias("attempt"))
     real = entities.select("kind", F.lower("identity").alias("surrogate")).distinct().withColumn(
         "real", F.lit(True))
     while True:
-        drawn = staged(drawn.select("kind", "identity", "attempt", _draw(
-            F.col("kind"), F.col("identity"), key, F.col("attempt")).alias("surrogate")), "surrogates")
+        drawn = staged(drawn.select("kind", "identity", "female", "attempt", _draw(
+            F.col("kind"), F.col("identity"), F.col("female"), key, F.col("attempt")).alias("surrogate")), "surrogates")
         owners = drawn.groupBy("kind", F.lower("surrogate").alias("surrogate")).agg(
             F.min(F.struct("attempt", "identity"))["identity"].alias("owner"), F.count(F.lit(1)).alias("n"))
         taken = staged(owners.join(real, ["kind", "surrogate"], "left").where(
@@ -150,7 +182,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
         again = F.col("of").isNotNull() & ~F.col("identity").eqNullSafe(F.col("owner"))
         drawn = drawn.join(taken, (F.col("kind") == F.col("of_kind"))
                            & (F.lower("surrogate") == F.col("of")), "left").select(
-            "kind", "identity", (F.col("attempt") + again.cast("int")).alias("attempt"))
+            "kind", "identity", "female", (F.col("attempt") + again.cast("int")).alias("attempt"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -161,30 +193,38 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text stays null, and texts without entities are unchanged. The same key gives the same surrogates as
     long as the same entities are there to collide with.
     """
-    mentions = F.regexp_extract_all(F.col("doc.text"), F.lit(ANY_ENTITY), F.lit(0))
+    text = F.col("doc.text")
+    titled = F.coalesce(F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0)), F.array().cast("array<string>"))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("titled", titled).withColumn(
+        "pattern", _pattern_with_names(F.col("titled"))).withColumn("found", F.when(
+            F.col("pattern").isNull(), F.col("titled")).otherwise(F.regexp_extract_all(text, "pattern", F.lit(0))))
     # The key of a text; without entities a text needs none, so its rows are never brought together.
-    rows = docs.select(F.struct("*").alias("doc")).withColumn(
-        "found", F.coalesce(mentions, F.array().cast("array<string>"))).withColumn(
-        "text_key", F.when(F.size("found") > 0, F.unhex(F.sha2(F.col("doc.text"), 256))))
+    rows = rows.withColumn("text_key", F.when(F.size("found") > 0, F.unhex(F.sha2(text, 256))))
 
     at_place = rows.where(F.col("text_key").isNotNull()).select(
         "text_key", F.posexplode("found").alias("place", "mention")).distinct()
-    at_place = staged(at_place.withColumn("kind", entity_type(F.col("mention"))).withColumn(
-        "identity", _identity(F.col("kind"), F.col("mention"))), "mentions")
-    drawn = draw_surrogates(at_place.select("kind", "identity").distinct(), key).select(
+    at_place = at_place.withColumn("type", entity_type(F.col("mention")))
+    at_place = staged(at_place.select("text_key", "place", "mention", "type", F.posexplode(
+        _parts(F.col("type"), F.col("mention"))).alias("part", "entity")).select(
+        "text_key", "place", "part", "mention", "type", "entity.*"), "mentions")
+    female = F.regexp_replace("before", r"\.? $", "").isin(*FEMALE_TITLES)
+    drawn = draw_surrogates(at_place.groupBy("kind", "identity").agg(F.max(female).alias("female")), key).select(
         F.col("kind").alias("of_kind"), F.col("identity").alias("of"), "surrogate",
         F.xxhash64("kind", "identity").alias("of_hash"))
     # Hashes as extra join keys let adaptive execution split an entity or a text that very many share.
     replaced = at_place.join(drawn, (F.xxhash64("kind", "identity") == F.col("of_hash"))
                              & (F.col("kind") == F.col("of_kind")) & (F.col("identity") == F.col("of")))
+    new = F.concat("before", _in_form_of(F.col("mention"), F.col("kind"), F.col("surrogate")))
+    replaced = replaced.groupBy("text_key", "place", "type").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("part", new.alias("new"))))["new"], "").alias("new"))
     in_text = replaced.groupBy(F.col("text_key").alias("of_text")).agg(F.sort_array(F.collect_list(
-        F.struct("place", "kind", _in_form_of(F.col("mention"), F.col("kind"), F.col("surrogate"))
-                 .alias("new")))).alias("new")).withColumn("text_hash", F.xxhash64("of_text"))
+        F.struct("place", F.col("type").alias("kind"), "new"))).alias("new")).withColumn("text_hash", F.xxhash64("of_text"))
 
     changed = rows.where(F.col("text_key").isNotNull()).join(
         in_text, (F.xxhash64("text_key") == F.col("text_hash")) & (F.col("text_key") == F.col("of_text")))
-    between = F.split(F.col("doc.text"), ANY_ENTITY, -1)
-    text = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(
+    between = F.when(F.col("pattern").isNull(), F.split(text, ANY_ENTITY, -1)).otherwise(
+        F.split(text, F.col("pattern"), -1))
+    new_text = F.array_join(F.zip_with(between, F.col("new.new"), lambda a, b: F.concat(
         a, F.coalesce(b, F.lit("")))), "")
 
     def result(rows: DataFrame, text: Column, kinds: Column) -> DataFrame:
@@ -192,5 +232,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
                              for c in docs.columns if c != "entity_kinds"], kinds.alias("entity_kinds"))
 
     untouched = rows.where(F.col("text_key").isNull())
-    return result(changed, text, F.col("new.kind")).unionByName(
-        result(untouched, F.col("doc.text"), F.array().cast("array<string>")))
+    return result(changed, new_text, F.col("new.kind")).unionByName(
+        result(untouched, text, F.array().cast("array<string>")))

@@ -40,8 +40,10 @@ def test_surrogates_keep_type_format_and_identity(spark):
 
 def test_surrogates_stay_distinct_when_the_format_is_small(spark):
     # Two digits leave room for a hundred surrogates, so sixty entities collide often.
-    entities = spark.range(60).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("identity"))
-    few = spark.range(300).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 3, "0").alias("identity"))
+    entities = spark.range(60).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("identity"),
+                                 F.lit(False).alias("female"))
+    few = spark.range(300).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 3, "0").alias("identity"),
+                                 F.lit(False).alias("female"))
     for table, count in ((entities.limit(40), 40), (few, 300)):
         drawn = draw_surrogates(table, "secret").collect()
         real = {r.identity for r in drawn}
@@ -52,10 +54,11 @@ def test_surrogates_stay_distinct_when_the_format_is_small(spark):
 def test_surnames_do_not_run_out(spark):
     # Four syllables make 65,536 surnames.
     letters = F.translate(F.lpad(F.col("id").cast("string"), 5, "0"), "0123456789", "qwrtypsdfg")
-    names = spark.range(70000).select(F.lit("name").alias("kind"), F.concat(F.lit("Mr X"), letters).alias("identity"))
+    names = spark.range(70000).select(F.lit("name").alias("kind"), F.concat(F.lit("X"), letters).alias("identity"),
+                                    F.lit(False).alias("female"))
     drawn = draw_surrogates(names, "secret")
     assert drawn.agg(F.count_distinct("surrogate")).first()[0] == 70000
-    assert drawn.where(~F.col("surrogate").rlike("^Mr [A-Z][a-z]+$")).isEmpty()
+    assert drawn.where(~F.col("surrogate").rlike("^[A-Z][a-z]+$")).isEmpty()
 
 
 def test_phone_and_card_numbers_in_other_groups(spark):
@@ -68,6 +71,25 @@ def test_phone_and_card_numbers_in_other_groups(spark):
         assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
 
 
+def test_amounts_stay(spark):
+    texts = ["Sold 12.500.000 and 10 000 000 m3, 1 234 567,89 in all; 123.456.789 or 5.000 more, 100 200 300."]
+    row, = replaced(spark, texts)
+    assert (row.text, row.entity_kinds) == (texts[0], [])
+
+
+def test_people_keep_their_names_apart_and_together(spark):
+    first, second = replaced(spark, [
+        "Mr. Jones met Mrs Mary Jones. Mr Jones and Mr John Jones left; later Mary Jones and Jones wrote to Mr. John Smith.",
+        "Jones and Mary stay here, as nothing says that they are people."])
+    new = re.fullmatch(r"Mr\. (\w+) met Mrs (\S+) (\w+)\. Mr (\w+) and Mr (\S+) (\w+) left; later (\S+) (\w+) and (\w+) "
+                       r"wrote to Mr\. (\S+) (\w+)\.", first.text).groups()
+    jones, mary, john, smith = new[0], new[1], new[4], new[10]
+    assert new == (jones, mary, jones, jones, john, jones, mary, jones, jones, john, smith)
+    assert len({jones, mary, john, smith, "Jones", "Mary", "John", "Smith"}) == 8
+    assert first.entity_kinds == ["name"] * 7
+    assert second.text.startswith("Jones and Mary stay")
+
+
 def test_key_decides_the_surrogates(spark):
     docs = documents(spark, [(1, TEXTS[0], "a")])
     one, same, two = (replace_personal_data(docs, k).first().text for k in ("k1", "k1", "k2"))
