@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 # Text is cut into pieces by this pattern, and each piece is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Words and pieces remembered per Python worker; a memory is emptied when it is full.
-MEMORY_PIECES = 500_000
+# Words and pieces remembered per Python worker, each of at most so many characters; a memory is emptied
+# when it is full.
+MEMORY_PIECES, MEMORY_LENGTH = 200_000, 40
 # Tokens in one batch of results, about.
 BATCH_TOKENS = 1_000_000
 
@@ -68,9 +69,10 @@ class PieceEncoder:
             ids = known.get(word)
             if ids is None:
                 ids = b"".join([self._piece(p) for p in self.split(" " + word)])
-                if len(known) >= MEMORY_PIECES:
-                    known.clear()
-                known[word] = ids
+                if len(word) <= MEMORY_LENGTH:
+                    if len(known) >= MEMORY_PIECES:
+                        known.clear()
+                    known[word] = ids
             parts.append(ids)
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
@@ -78,9 +80,10 @@ class PieceEncoder:
         ids = self.pieces.get(piece)
         if ids is None:
             ids = array("i", self._longest_fitting(piece.encode("utf-8"))).tobytes()
-            if len(self.pieces) >= MEMORY_PIECES:
-                self.pieces.clear()
-            self.pieces[piece] = ids
+            if len(piece) <= MEMORY_LENGTH:
+                if len(self.pieces) >= MEMORY_PIECES:
+                    self.pieces.clear()
+                self.pieces[piece] = ids
         return ids
 
     def _merged(self, text: bytes) -> list[int]:
