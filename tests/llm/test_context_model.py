@@ -15,15 +15,17 @@ def held_out():
 
 def plain_scores(rows):
     """Word and byte scores, one byte at a time."""
+    def lower(text):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+
     def tokens(text):
-        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-        return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]
+        return re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + [None]
 
     train = [t for i, t, _ in rows if i % 5 != 1]
     counts = Counter(w for t in train for w in tokens(t))
     follow = defaultdict(Counter)
     for t in train:
-        raw = b"\0" * ORDER + (t or "").encode() + b"\xff"
+        raw = b"\0" * ORDER + lower(t).encode() + b"\xff"
         for i in range(ORDER, len(raw)):
             for k in range(ORDER + 1):
                 follow[raw[i - k:i]][raw[i]] += 1
@@ -43,7 +45,7 @@ def plain_scores(rows):
 
     out = {}
     for i, t, _ in rows:
-        words, raw = tokens(t), b"\0" * ORDER + (t or "").encode() + b"\xff"
+        words, raw = tokens(t), b"\0" * ORDER + lower(t).encode() + b"\xff"
         out[i] = (len(words), sum(counts[w] > 0 for w in words), total,
                   sum(log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words),
                   sum(log10(chance(raw[k - ORDER:k], raw[k])) for k in range(ORDER, len(raw))))
