@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from sheetfold.operators.decode import assemble_records, decode_cache_cells
 from sheetfold.sources.tables import SCHEMAS
 
@@ -43,3 +46,22 @@ def test_cells_decode_per_cell(spark):
     assert records[(1, 2)].bad_index_cells == 1 and records[(1, 2)].cells == 2
     assert records[(1, 3)].bad_number_cells == 1
     assert records[(2, 0)].product == "GLP" and records[(2, 0)].Jan == 3.0
+
+
+@pytest.fixture
+def small_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield spark
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_records_of_one_workbook_are_assembled_by_several_tasks(small_partitions):
+    # One made-up cache whose cells a join has dealt to a single partition.
+    cells = small_partitions.range(400).select(
+        F.lit(1).cast("long").alias("file_id"), F.lit(1).alias("cache_id"), F.expr("id div 2").alias("record_no"),
+        F.when(F.col("id") % 2 == 0, "ANO").otherwise("Jan").alias("field_name"), F.lit("n").alias("tag"),
+        F.col("id").cast("string").alias("value"), F.lit("inline").alias("decode"))
+    records = assemble_records(cells.repartition(8, "file_id", "cache_id"))
+    rows = records.select("record_no", "year", "Jan", F.spark_partition_id().alias("task")).collect()
+    assert {(r.record_no, r.year, r.Jan) for r in rows} == {(i, 2.0 * i, 2.0 * i + 1) for i in range(200)}
+    assert len({r.task for r in rows}) > 4
