@@ -251,11 +251,11 @@ def ragged_records(decoded: DecodedCaches) -> DataFrame:
 def decode_summary_by_file(decoded: DecodedCaches) -> DataFrame:
     """Per file and dataset, how the cells of its cache decoded, and its record count."""
     kinds = ("item", "inline", "missing", "missing_item", "bad_index")
-    per_cache = decoded.cells.groupBy("file_id", "cache_id").agg(
-        F.count_distinct("record_no").alias("records"),
-        *[F.count(F.when(F.col("decode") == k, True)).alias(f"{k}_cells") for k in kinds],
-    )
+    per_record = decoded.cells.groupBy(_record()).agg(
+        *[F.count_if(F.col("decode") == k).alias(f"{k}_cells") for k in kinds])
     columns = ["records", *[f"{k}_cells" for k in kinds]]
+    per_cache = per_record.withColumn("records", F.lit(1)).groupBy("record.file_id", "record.cache_id").agg(
+        *[F.sum(c).alias(c) for c in columns])
     return decoded.selection.where(F.col("cache_id").isNotNull()).join(
         per_cache, ["file_id", "cache_id"], "left"
     ).select("file_id", "dataset",
