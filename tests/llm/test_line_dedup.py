@@ -99,6 +99,23 @@ def test_recall_in_a_crowded_band(spark):
     assert len(found) >= 0.9 * 400
 
 
+def test_pairs_are_found_among_lines_that_are_almost_similar(spark):
+    # Invented lines that all come close to the least similarity, but reach it only in pairs. A pair may go
+    # missing that shares no band, which happens to 1.4 % at this similarity.
+    pick = random.Random(12)
+
+    def text(length):
+        return "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+
+    phrase, own = text(400), [text(20) for _ in range(300)]
+    rows = [(1000 * half + i, phrase + name + text(45), "a") for half in range(2) for i, name in enumerate(own)]
+    assert all(similarity(rows[i][1], rows[300 + i][1]) >= 0.8 for i in range(300))
+    assert 0.7 < similarity(rows[0][1], rows[1][1]) < 0.8
+    found = {r.doc_id for r in repeated_lines(documents(spark, rows)).collect()}
+    assert found <= {1000 + i for i in range(300)}
+    assert len(found) >= 0.98 * 300
+
+
 def test_short_lines_are_compared_unless_they_are_mere_headings(spark):
     lines = ["All rights reserved.", "Contents", "The end", "\u5168\u90e8\u6743\u5229\u4fdd\u7559\u4e0d\u5f97\u8f6c\u8f7d", "to be or not"]
     rows = [(i, "\n".join(lines), "a") for i in range(3)]
