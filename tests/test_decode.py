@@ -58,7 +58,7 @@ def small_partitions(spark):
 def test_records_of_one_workbook_are_assembled_by_several_tasks(small_partitions):
     # One made-up cache whose cells a join has dealt to a single partition.
     cells = small_partitions.range(400).select(
-        F.lit(1).cast("long").alias("file_id"), F.lit(1).alias("cache_id"), F.expr("id div 2").alias("record_no"),
+        F.expr("id div 1000 + 1").alias("file_id"), F.expr("int(id div 1000)").alias("cache_id"), F.expr("id div 2").alias("record_no"),
         F.when(F.col("id") % 2 == 0, "ANO").otherwise("Jan").alias("field_name"), F.lit("n").alias("tag"),
         F.col("id").cast("string").alias("value"), F.lit("inline").alias("decode"))
     records = assemble_records(cells.repartition(8, "file_id", "cache_id"))
