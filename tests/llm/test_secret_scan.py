@@ -3,6 +3,7 @@
 import random
 import re
 
+from sheetfold.llm.char_network import encode_windows, fit_char_network
 from sheetfold.llm.secret_scan import find_secrets
 from tests.llm.frames import documents, odd_rows
 
@@ -46,6 +47,16 @@ def test_network_finds_what_no_pattern_names(spark):
     assert sum(bool(added[i]) for i in range(600)) <= 6
 
 
+def test_network_learns_from_every_example(spark):
+    # Made-up tokens of one kind each; every shard is small, so that many of them share the training.
+    pick = random.Random(3)
+    rows = [("".join(pick.choices("abcdef" if known else "uvwxyz", k=12)), known) for known in (True, False) for _ in range(3000)]
+    examples = spark.createDataFrame(rows, "window string, known boolean")
+    network = fit_char_network(examples, 12, ((0, 9),), 0.95, rounds=2, shard_examples=500)
+    found = network.log_odds(encode_windows([window for window, _ in rows], 12)) >= network.cut
+    assert sum(found[:3000]) > 2900 and sum(found[3000:]) < 100
+
+
 def test_odd_rows_and_empty_table(spark):
     assert find_secrets(documents(spark, odd_rows())).count() == len(odd_rows())
     assert find_secrets(documents(spark, [])).collect() == []
