@@ -12,7 +12,7 @@ from sheetfold.plans import sql_text, streams
 from sheetfold.plans.load_job import read_rejects, read_status
 from sheetfold.plans.streams import StreamRun
 from sheetfold.session import new_work_dir
-from sheetfold.sinks.tables import ParquetTarget
+from sheetfold.sinks.tables import ParquetTarget, read_newest
 from sheetfold.sources.tables import read_table
 from sheetfold.streaming.drop_stream import national_totals
 from tests.conftest import data_root, duck
@@ -122,3 +122,13 @@ def test_every_consumed_arrival_is_archived(spark):
     assert moved.count() == moved.select("file_id").distinct().count() == versions
     left = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{work}/arrivals")
     assert left.count() == 0
+
+
+def test_newest_load_is_read_without_the_earlier_ones(spark, monkeypatch):
+    target = ParquetTarget(new_work_dir(spark, "test-newest"))
+    for rows, key in enumerate(("batch-1", "batch-2", "batch-3"), 1):
+        target.append(spark.range(rows), "numbers", key)
+    monkeypatch.setattr(ParquetTarget, "read", None)
+    newest = [read_newest(spark, target, "numbers", "id bigint", before).count() for before in (None, "batch-3", "batch-1")]
+    assert newest == [3, 2, 0]
+    assert read_newest(spark, target, "missing", "id bigint").count() == 0
