@@ -1,11 +1,14 @@
+import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.llm.context_model import ORDER, score_texts
+from sheetfold.llm.context_model import ORDER, _needs_of_block, score_texts
 from tests.llm.frames import documents, made_up_rows, odd_rows
 
 
@@ -67,3 +70,17 @@ def test_matches_scores_taken_byte_by_byte(spark, block_bytes):
 def test_odd_rows_and_empty_table(spark):
     assert score_texts(documents(spark, odd_rows()), held_out()).count() == len(odd_rows())
     assert score_texts(documents(spark, []), held_out()).collect() == []
+
+
+def test_a_block_takes_little_memory_for_its_text():
+    pick = random.Random(4)
+    words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(500)]
+    texts = [" ".join(pick.choices(words, k=1000)) for _ in range(800)]
+    rows = pd.DataFrame({"text": texts, "held_out": [i % 5 == 1 for i in range(len(texts))]})
+    tracemalloc.start()
+    needs = _needs_of_block((0,), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    train = sum(len(t) + 1 for t, out in zip(texts, rows["held_out"]) if not out)
+    assert needs["n"][needs["gram"] >= 0].sum() == train and needs["gram"][needs["gram"] >= 0].is_unique
+    assert peak < 25 * sum(map(len, texts))
