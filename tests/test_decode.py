@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.operators.decode import assemble_records, decode_cache_cells
-from sheetfold.sources.tables import SCHEMAS
+from sheetfold.operators.decode import assemble_records, decode_cache_cells, decode_caches
+from sheetfold.sources.tables import SCHEMAS, CacheTables
 
 
 def frame(spark, name, rows):
@@ -65,3 +67,29 @@ def test_records_of_one_workbook_are_assembled_by_several_tasks(small_partitions
     rows = records.select("record_no", "year", "Jan", F.spark_partition_id().alias("task")).collect()
     assert {(r.record_no, r.year, r.Jan) for r in rows} == {(i, 2.0 * i, 2.0 * i + 1) for i in range(200)}
     assert len({r.task for r in rows}) > 4
+
+
+@pytest.fixture
+def large_tables(small_partitions):
+    """A session in which every table counts as too large to be sent to all tasks unasked."""
+    before = small_partitions.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    small_partitions.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield small_partitions
+    small_partitions.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_cells_are_not_dealt_out_by_workbook(large_tables, capsys):
+    # One made-up workbook that holds all cells.
+    spark = large_tables
+    tables = CacheTables(
+        frame(spark, "drop_files", [(1, "/data/drop/a.xlsx", dt.datetime(2024, 1, 1), 9, bytearray(b"PK\x03\x04"))]),
+        frame(spark, "pivot_defs", [(1, "Plan1", "Tabela dinâmica1", 1)]),
+        frame(spark, "cache_fields", [(1, 1, 0, "ANO", True, 0)]), frame(spark, "cache_items", []),
+        spark.range(300).select(*[F.expr(value).cast(field.dataType).alias(field.name) for field, value in zip(
+            SCHEMAS["cache_cells"], ("id div 200 + 1", "id div 999 + 1", "id", "0", "'n'", "id"))]))
+    decoded = decode_caches(tables)
+    assert {(r.file_id, r.record_no, r.year) for r in decoded.records.collect()} == {(1, i, float(i)) for i in range(200)}
+    capsys.readouterr()
+    decoded.cells.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line and "cache_id" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
