@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from sheetfold.operators import files, loads
 from sheetfold.plans import workbooks
 from sheetfold.sinks.tables import ParquetTarget
@@ -54,6 +56,18 @@ def test_each_figure_holds_until_the_next_version(spark):
         (1, 3.0, at(1), at(2)), (3, 6.0, at(2), at(3)), (4, 6.0, at(3), None)]
 
 
+def test_history_deals_figures_out_twice(spark, capsys):
+    # Once to add them up per workbook version, once to put the versions of a key in order.
+    facts = spark.range(100).repartition(4).select(
+        F.lit("diesel").alias("dataset"), *[F.col("id").cast("string").alias(c) for c in ("uf", "product", "unit")],
+        F.expr("date_add(DATE'2020-01-01', int(id))").alias("year_month"), F.col("id").alias("file_id"),
+        F.col("id").cast("double").alias("volume"))
+    drop_files = spark.range(100).select(F.col("id").alias("file_id"), F.lit(at(1)).alias("modification_time"))
+    capsys.readouterr()
+    loads.fact_history(facts, drop_files).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_every_fact_is_under_a_state_or_in_quarantine(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.01")
     target = ParquetTarget(str(tmp_path))
