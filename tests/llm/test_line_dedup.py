@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from sheetfold.llm import line_dedup
 from sheetfold.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tests.llm.frames import documents, odd_rows
 
@@ -116,6 +119,19 @@ def test_pairs_are_found_among_lines_that_are_almost_similar(spark):
     assert len(found) >= 0.98 * 300
 
 
+def test_no_pair_of_a_crowded_band_goes_missing(spark):
+    # Invented lines in pairs just above the least similarity, all under one signature, so that each band has them all.
+    pick = random.Random(3)
+    own = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=32)) for _ in range(8000)]
+    rows = [(i, line, "a") for i, line in enumerate(own)]
+    rows += [(10000 + i, line + "".join(pick.choices("0123456789", k=6)), "a") for i, line in enumerate(own)]
+    lines = line_dedup._lines(documents(spark, rows))
+    signed = line_dedup._signed(lines)
+    signed = signed.withColumn("least", F.transform("least", lambda _: F.lit(1).cast("short")))
+    groups = line_dedup._groups(lines, signed)
+    assert groups.agg(F.count("node"), F.count_distinct("component")).first() == (16000, 8000)
+
+
 def test_short_lines_are_compared_unless_they_are_mere_headings(spark):
     lines = ["All rights reserved.", "Contents", "The end", "\u5168\u90e8\u6743\u5229\u4fdd\u7559\u4e0d\u5f97\u8f6c\u8f7d", "to be or not"]
     rows = [(i, "\n".join(lines), "a") for i in range(3)]
