@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sheetfold.llm import context_model
 from sheetfold.llm.context_model import ORDER, _needs_of_block, score_texts
 from tests.llm.frames import documents, made_up_rows, odd_rows
 
@@ -67,6 +68,19 @@ def test_matches_scores_taken_byte_by_byte(spark, block_bytes):
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
 
 
+def test_words_and_grams_that_many_blocks_need_are_written_once(spark, monkeypatch):
+    written = {}
+
+    def staged(df, purpose, write=context_model.staged):
+        written.setdefault(purpose, write(df, purpose))
+        return written[purpose] if purpose == "needs" else write(df, purpose)
+
+    monkeypatch.setattr(context_model, "staged", staged)
+    score_texts(documents(spark, made_up_rows()), held_out(), 3000).count()
+    needs = written["needs"]
+    assert needs.count() == needs.select("word", "gram").distinct().count()
+
+
 def test_odd_rows_and_empty_table(spark):
     assert score_texts(documents(spark, odd_rows()), held_out()).count() == len(odd_rows())
     assert score_texts(documents(spark, []), held_out()).collect() == []
