@@ -72,8 +72,8 @@ def test_words_and_grams_that_many_blocks_need_are_written_once(spark, monkeypat
     written = {}
 
     def staged(df, purpose, write=context_model.staged):
-        written.setdefault(purpose, write(df, purpose))
-        return written[purpose] if purpose == "needs" else write(df, purpose)
+        written[purpose] = write(df, purpose)
+        return written[purpose]
 
     monkeypatch.setattr(context_model, "staged", staged)
     score_texts(documents(spark, made_up_rows()), held_out(), 3000).count()
